@@ -154,5 +154,5 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_merged(merged: DataFrame, path: str) -> None:
-    """Write the merged table as Parquet, one folder per source file."""
-    merged.write.mode("overwrite").partitionBy("source_db").parquet(path)
+    """Write the merged table as Parquet (to a new path), one folder per source file."""
+    merged.write.partitionBy("source_db").parquet(path)
