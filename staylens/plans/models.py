@@ -208,10 +208,7 @@ def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame,
     status, _ = rules.status_columns(F.col("reservation_status"), F.col("is_canceled"))
     raw_status = customers.distinct_requests(requests).select(
         "request_id", status.alias("_status"))
-    rows = prepared.join(raw_status, "request_id").select(
-        "*", *[L.canonical(c).alias(f"_{c}") for c in presets.CONTEXT_FIELDS[:6]])
-    for c in presets.CONTEXT_FIELDS[:6]:
-        rows = rows.withColumn(c, F.coalesce(F.col(f"_{c}"), F.lit("unknown"))).drop(f"_{c}")
+    rows = feedback.canonical_context(prepared.join(raw_status, "request_id"))
     rows = rows.withColumn("reservation_status", F.col("_status"))
     featured = models.featurize(rows)
     rating_model = models.rating_models[models.chosen]

@@ -6,12 +6,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from staylens.plans.models import data_key, latest_models, score_requests
+from staylens.ml.text import TopicModel
+from staylens.operators import clusters
+from staylens.plans.models import data_key, history_index, latest_models, score_requests
 from staylens.session import workspace
 from staylens.sources import incremental, manifest
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
+from staylens.sources.tables import reviews as _reviews
 from staylens.streaming import jobs
 
 
@@ -59,3 +64,110 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hourly_counts(spark, data_dir, _state(spark, "hourly_counts", data_dir))
+
+
+# -- comment clusters ------------------------------------------------------------------
+
+def _clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "comment_clusters")
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "comment_embeddings")
+
+
+def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.cluster_centroids(_clusters(spark, data_dir), _embeddings(spark, data_dir))
+
+
+def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.cluster_samples(_clusters(spark, data_dir), _reviews(spark, data_dir))
+
+
+def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.cluster_exemplars(_clusters(spark, data_dir), _embeddings(spark, data_dir))
+
+
+def cluster_comments(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    return clusters.cluster_comments(_reviews(spark, data_dir), _embeddings(spark, data_dir), top)
+
+
+def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigns every distinct comment and appends the new assignments to the
+    job's assignment table (seeded from comment_clusters on the first run)."""
+    state = _state(spark, "comment_clusters", data_dir)
+    table = os.path.join(state, "assignments")
+    seed = _clusters(spark, data_dir).select("comment", "cluster_id", "assigned_at")
+    try:
+        known = spark.read.parquet(table).select("comment", "cluster_id", "assigned_at").unionByName(seed)
+    except Exception:
+        known = seed
+    result = clusters.assign_clusters(_reviews(spark, data_dir), known, _embeddings(spark, data_dir)).persist()
+    (result.where(F.col("source") == "new")
+     .select("comment", "cluster_id", F.localtimestamp().alias("assigned_at"))
+     .write.mode("append").parquet(table))
+    return result
+
+
+def embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeds distinct review comments missing from the cache and appends them
+    to the job's cache copy; the default encoder is the LSA topic projection
+    (unit length), a caller may pass any text → vector function instead."""
+    state = _state(spark, "embedding_cache", data_dir)
+    cache = os.path.join(state, "cache")
+    base = _embeddings(spark, data_dir).select("comment", "model_version",
+                                               F.col("embedding").cast("array<double>").alias("embedding"))
+    try:
+        known = base.unionByName(spark.read.parquet(cache))
+    except Exception:
+        known = base
+    unseen = clusters.distinct_review_comments(_reviews(spark, data_dir)).join(
+        known.select("comment").distinct(), "comment", "left_anti")
+    topics = TopicModel.fit(_reviews(spark, data_dir).select(F.col("comments").alias("comment")), "comment")
+    vec = topics.transform(unseen, "comment", prefix="_t")
+    cols = [F.col(f"_t{i}") for i in range(topics.k)]
+    added = vec.select("comment", F.lit(f"lsa-{topics.k}").alias("model_version"),
+                       clusters.unit(F.array(*cols)).alias("embedding"))
+    added.write.mode("append").parquet(cache)
+    return spark.read.parquet(cache).select("comment", "model_version", "embedding")
+
+
+# -- feedback over fixed model scores --------------------------------------------------
+
+def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per request from the fixed scores: the first present model in
+    the serving preference order."""
+    from staylens.ml.training import RATING_MODELS
+    from staylens.scoring import rules
+    risk = rules.rating_risk(read_table(spark, data_dir, "score_requests"),
+                             read_table(spark, data_dir, "request_scores"), history_index(spark, data_dir))
+    order = F.array_position(F.array(*[F.lit(m) for m in RATING_MODELS]), F.col("model"))
+    w = Window.partitionBy("request_id").orderBy(F.when(order > 0, order).otherwise(99), "model")
+    return risk.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
+def similar_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staylens.scoring import feedback, rules
+    from staylens.sources import ingest
+    scored = _scored_requests(spark, data_dir)
+    prepared = rules.prepare_requests(read_table(spark, data_dir, "score_requests"),
+                                      history_index(spark, data_dir))
+    req = scored.select("request_id", "pred_rating").join(
+        feedback.canonical_context(prepared).select("request_id", *feedback.REQUEST_CONTEXT), "request_id")
+    return feedback.similar_feedback(req, feedback.history_profiles(ingest.training_rows(spark, data_dir)))
+
+
+def feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staylens.scoring import feedback, rules
+    from staylens.sources import ingest
+    scored = _scored_requests(spark, data_dir)
+    prepared = rules.prepare_requests(read_table(spark, data_dir, "score_requests"),
+                                      history_index(spark, data_dir))
+    return feedback.feedback_text(spark, ingest.training_rows(spark, data_dir), prepared,
+                                  scored.select("request_id", "pred_rating"))
+
+
+def booking_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+    from staylens.scoring import feedback
+    return feedback.booking_narrative(_scored_requests(spark, data_dir),
+                                      read_table(spark, data_dir, "score_requests"))

@@ -19,11 +19,20 @@ from staylens.functions import labels as L
 from staylens.functions.text import is_valid_comment, norm_text
 from staylens.operators import features
 from staylens.operators.comments import key_phrases
+from staylens.session import cut_lineage
 
 WILDCARD = "\u0000*"
+REQUEST_CONTEXT = presets.CONTEXT_FIELDS
 NO_HISTORY = "No similar past feedback is available for this profile."
 
 
+def canonical_context(requests: DataFrame) -> DataFrame:
+    """Request context fields in the history's vocabulary: the six coded labels
+    canonicalised, missing ones 'unknown'; band labels are already canonical."""
+    coded = {c: F.coalesce(L.canonical(c), F.lit("unknown")) for c in presets.CONTEXT_FIELDS[:6]}
+    return requests.withColumns(coded)
+
+
 def history_profiles(merged: DataFrame) -> DataFrame:
     """History rows as (rating, 12 context fields, comment, rows)."""
     rating, _ = L.valid_rating(F.col("rating"))
@@ -54,7 +63,7 @@ def narrow(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Adds ``mask``: the fields chosen by greedy narrowing for each request
     profile (rating + 12 context fields)."""
     profiles = history.select("rating", *presets.CONTEXT_FIELDS).distinct().persist()
-    req = requests.withColumn("mask", F.lit(0))
+    req = cut_lineage(requests.withColumn("mask", F.lit(0)))
     fields = presets.CONTEXT_FIELDS
     for i, field in enumerate(fields):
         # Selection patterns present among requests: at most 2^i, usually a few.
@@ -65,9 +74,12 @@ def narrow(requests: DataFrame, history: DataFrame) -> DataFrame:
         req_key = _pattern_key(F.col("mask"), i, field)
         usable = F.col(field).isNotNull() & (F.lower(F.col(field)) != "unknown")
         req = req.withColumn("_k", req_key)
-        hit = req.join(hist_keys.withColumn("_hit", F.lit(True)), "_k", "left")
+        # History keys grow with the data: shuffle join, never broadcast.
+        hit = req.join(hist_keys.withColumn("_hit", F.lit(True)).hint("shuffle_hash"), "_k", "left")
         chosen = usable & F.coalesce(F.col("_hit"), F.lit(False))
         req = hit.withColumn("mask", F.col("mask") * 2 + F.when(chosen, 1).otherwise(0)).drop("_k", "_hit")
+        # Cut the lineage at each level so the plan does not nest twelve levels deep.
+        req = cut_lineage(req)
     profiles.unpersist()
     return req
 
@@ -107,7 +119,8 @@ def feedback_text(spark: SparkSession, merged: DataFrame, prepared: DataFrame,
     """Per request: headline of the rating, a key-phrase sentence and numbered
     similar past comments; a fixed sentence when there is no history."""
     history = history_profiles(merged)
-    req = predicted.join(prepared.select("request_id", *presets.CONTEXT_FIELDS), "request_id")
+    req = predicted.join(canonical_context(prepared).select("request_id", *presets.CONTEXT_FIELDS),
+                         "request_id")
     found = similar_feedback(req, history).persist()
     phrases = key_phrases(found, ["request_id"], "comment")
     listed = (found.where(F.col("rank") <= examples)

@@ -25,9 +25,10 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "staylens") -> SparkSession:
+                  app_name: str = "staylens", driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are tuned for (tests, local runs)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
