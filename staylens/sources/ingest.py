@@ -109,8 +109,10 @@ def drop_repeats(merged: DataFrame, key_columns=None) -> DataFrame:
     """One row per distinct value of the key columns (nulls equal).
 
     The kept row is the first by source_db, booking_id, review_id ascending,
-    nulls last.  Written as a min-of-struct aggregate, so a hot key group is
-    reduced map-side instead of being gathered into one task.
+    nulls last; remaining ties go to the smallest other values in column order
+    (nulls first), so the choice is deterministic.  Written as a min-of-struct
+    aggregate, so a hot key group is reduced map-side instead of being gathered
+    into one task.
     """
     key_columns = list(key_columns or presets.REPEAT_KEY)
     payload = [c for c in merged.columns if c not in key_columns]
