@@ -6,19 +6,23 @@ code generation.  Java regexes need ``(?U)`` for Unicode ``\\s`` and ``\\w``.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens import presets
 
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, the en quad to hair space block, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = "".join(chr(x) for x in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+                                       *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 
 def utrim(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (tabs and newlines too)."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def norm_text(c: Column) -> Column:
@@ -55,8 +59,8 @@ def is_valid_comment(c: Column) -> Column:
 
 
 def _contains_any(text: Column, keywords: list[str]) -> Column:
-    """True when any keyword occurs as a substring (one regex alternation)."""
-    return text.rlike("|".join(re.escape(k) for k in keywords))
+    """True when any keyword occurs as a plain substring (no regex)."""
+    return reduce(lambda a, b: a | b, [F.contains(text, F.lit(k)) for k in keywords])
 
 
 def tag_issues(cleaned: Column, keywords=None, fallback: str = presets.NO_ISSUE) -> Column:
