@@ -18,7 +18,7 @@ from staylens.ml.split import stratified_split
 from staylens.ml.text import TopicModel, hashed_tfidf_long, tfidf_long
 from staylens.operators import customers
 from staylens.scoring import feedback, rules
-from staylens.session import workspace
+from staylens.session import cut_lineage, workspace
 from staylens.sources import ingest
 from staylens.sources.tables import read_table
 from staylens.sources.tables import reviews as _reviews
@@ -273,3 +273,29 @@ def status_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rating_risk(read_table(spark, data_dir, "score_requests"),
                              read_table(spark, data_dir, "request_scores"), history_index(spark, data_dir))
+
+
+def impute_iterative(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Fills missing booking numerics and category codes by chained regression,
+    fitted on the training rows (80 % by a seeded hash) and replayed on all
+    rows.  Numerics and codes are imputed apart; an unknown code (−1) counts
+    as missing, and imputed codes are rounded and clipped into their range."""
+    from staylens.ml.impute import fit_iterative_imputer
+    from staylens.operators.cleaning import clip_code
+    from staylens.sources.tables import bookings as _bookings
+    from staylens.functions.numeric import parse_number
+    b = _bookings(spark, data_dir)
+    codes = {f"{c}_code": F.when(L.encode(c, L.canonical(c)) >= 0, L.encode(c, L.canonical(c))).cast("double")
+             for c in presets.CODED_COLUMNS}
+    rows = b.select("booking_id", "source_db",
+                    *[parse_number(F.col(c)).alias(c) for c in presets.NUMERIC_COLUMNS],
+                    *[e.alias(n) for n, e in codes.items()],
+                    (F.pmod(F.xxhash64(F.lit(42), *[F.col(c) for c in b.columns]), F.lit(10)) < 8).alias("_train"))
+    rows = cut_lineage(rows)
+    train = rows.where("_train")
+    num = fit_iterative_imputer(train, presets.NUMERIC_COLUMNS, max_rounds=max_rounds)
+    cod = fit_iterative_imputer(train, list(codes), max_rounds=max_rounds)
+    out = cod.transform(num.transform(rows))
+    out = out.withColumns({f"{c}_code": clip_code(F.col(f"{c}_code"), len(presets.LABEL_CODES[c]))
+                           for c in presets.CODED_COLUMNS})
+    return out.drop("_train")
