@@ -93,7 +93,8 @@ def impute_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- training ------------------------------------------------------------------------
 
 def _observed_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.split_rows(ingest.training_rows(spark, data_dir)).where(F.col("label").isNotNull())
+    split = training.split_rows(ingest.training_rows(spark, data_dir)).where(F.col("label").isNotNull())
+    return cut_lineage(split)
 
 
 def _single_model(spark: SparkSession, data_dir: str, name: str, with_status: bool = False,
@@ -157,11 +158,10 @@ def train_service_models(spark: SparkSession, data_dir: str,
     root = os.path.join(workspace(spark, "models"), data_key(data_dir))
     run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out = os.path.join(root, "runs", run)
-    split = _labelled_training_split(spark, data_dir).persist()
+    split = cut_lineage(_labelled_training_split(spark, data_dir))
     split.write.partitionBy("split").parquet(os.path.join(out, "split"))
     bundle, scored = training.fit_service_models(split, cfg)
-    scored = scored.persist()
-    table = training.evaluation_table(scored).persist()
+    table = cut_lineage(training.evaluation_table(scored))
     chosen = table.where("chosen").select("model").first()
     bundle.chosen = chosen["model"] if chosen else training.RATING_MODELS[0]
     bundle.save(spark, os.path.join(out, "state"))
@@ -175,7 +175,6 @@ def train_service_models(spark: SparkSession, data_dir: str,
         .withColumn("rows", F.lit(split.count())) \
         .withColumn("columns", F.array(*[F.lit(c) for c in split.columns]))
     manifest.coalesce(1).write.json(os.path.join(out, "manifest"))
-    split.unpersist()
     return table
 
 
