@@ -26,8 +26,9 @@ def clean_comments(reviews: DataFrame) -> DataFrame:
 
 
 def tag_reviews(reviews: DataFrame) -> DataFrame:
-    cleaned = clean_comment(F.col("comments"))
-    return reviews.select("review_id", cleaned.alias("cleaned"), tag_issues(cleaned).alias("issues"))
+    # Cleaned text in its own projection: the keyword tests then share it.
+    return (reviews.select("review_id", clean_comment(F.col("comments")).alias("cleaned"))
+            .select("review_id", "cleaned", tag_issues(F.col("cleaned")).alias("issues")))
 
 
 def valid_comments(reviews: DataFrame) -> DataFrame:

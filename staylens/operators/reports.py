@@ -181,24 +181,26 @@ def _segments_for(rows: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def tagged_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with their cleaned text and issue tags."""
-    cleaned = clean_comment(F.col("comments"))
-    return reviews.withColumn("cleaned", cleaned).withColumn("issues", tag_issues(F.col("cleaned")))
+    return (reviews.withColumn("cleaned", clean_comment(F.col("comments")))
+            .withColumn("issues", tag_issues(F.col("cleaned"))))
 
 
 def issue_mentions(reviews: DataFrame) -> DataFrame:
     """Reviews per issue category, overall and among bad reviews."""
     rating, _ = L.valid_rating(F.col("rating"))
-    rows = reviews.dropDuplicates().select(
-        rating.alias("rating"), F.explode(tag_issues(clean_comment(F.col("comments")))).alias("issue"))
+    # Cleaned text in its own projection: the keyword tests then share it.
+    rows = (reviews.dropDuplicates()
+            .select(rating.alias("rating"), clean_comment(F.col("comments")).alias("cleaned"))
+            .select("rating", F.explode(tag_issues(F.col("cleaned"))).alias("issue")))
     return rows.groupBy("issue").agg(F.count(F.lit(1)).alias("mentions"),
                                      F.count_if(F.col("rating") <= 2).alias("bad_mentions"))
 
 
 def _issue_clients(reviews: DataFrame) -> DataFrame:
     client = F.when(norm_text(F.col("client_email")) != "", norm_text(F.col("client_email")))
-    return (reviews.select(client.alias("client"),
-                           F.explode(tag_issues(clean_comment(F.col("comments")))).alias("issue"))
-            .where(F.col("client").isNotNull()))
+    return (reviews.select(client.alias("client"), clean_comment(F.col("comments")).alias("cleaned"))
+            .where(F.col("client").isNotNull())
+            .select("client", F.explode(tag_issues(F.col("cleaned"))).alias("issue")))
 
 
 def issue_reach(reviews: DataFrame) -> DataFrame:
@@ -218,7 +220,8 @@ def approx_issue_reach(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
 def complaint_topics_by_hotel(rows: DataFrame) -> DataFrame:
     """Per hotel and issue: bad reviews raising it and its share of the hotel's bad reviews."""
     bad = (rows.where(F.col("hotel").isNotNull() & (F.col("hotel") != "") & (F.col("rating") <= 2))
-           .select("hotel", tag_issues(clean_comment(F.col("comment"))).alias("issues")))
+           .select("hotel", clean_comment(F.col("comment")).alias("cleaned"))
+           .select("hotel", tag_issues(F.col("cleaned")).alias("issues")))
     totals = bad.groupBy("hotel").agg(F.count(F.lit(1)).alias("_total"))
     per_issue = (bad.select("hotel", F.explode("issues").alias("issue"))
                  .groupBy("hotel", "issue").agg(F.count(F.lit(1)).alias("bad_reviews")))
