@@ -1,19 +1,21 @@
 """Session and workspace helpers.
 
-Jobs never pick their own scratch location on a cluster: anything that must be
-materialised (checkpoints, fitted state, intermediate tables) goes below the
-shared folder named by ``spark.checkpoint.dir``.  Only when that setting is
-absent (a laptop, a unit test) do we create a private temporary folder.
+Jobs never pick their own scratch location on a cluster.  Checkpoints go below the
+shared folder named by ``spark.checkpoint.dir``.  State that later sessions must find
+(fitted models, manifests, stream progress) goes below ``spark.staylens.state.dir``, or
+else below ``spark.checkpoint.dir`` as configured.  Only with a local master may both be
+unset; a private temporary folder then serves the one process.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_DIR_KEY = "spark.staylens.state.dir"
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,7 +27,8 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "staylens", driver_memory: str = "8g") -> SparkSession:
+                  app_name: str = "staylens", driver_memory: str = "8g",
+                  state_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for (tests, local runs)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.driver.memory", driver_memory)
@@ -34,9 +37,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if state_dir:
+        builder = builder.config(STATE_DIR_KEY, state_dir)
     return builder.getOrCreate()
 
 
+_process_scratch: dict[str, str] = {}
+
+
+def _local_scratch(spark: SparkSession, setting: str) -> str:
+    """One temporary folder per process; an error on a cluster, where nothing else could read it."""
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {setting} to a folder that all executors share")
+    if "path" not in _process_scratch:
+        _process_scratch["path"] = tempfile.mkdtemp(prefix="staylens-")
+    return _process_scratch["path"]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is unset."""
     sc = spark.sparkContext
@@ -44,23 +62,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="staylens-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or _local_scratch(spark, "spark.checkpoint.dir"))
+    return sc.getCheckpointDir()
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    """A stable folder below the checkpoint root for one job's durable state."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "staylens", name)
+    """The folder of one job's durable state: the same path in every session with these settings."""
+    root = (spark.conf.get(STATE_DIR_KEY, None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or _local_scratch(spark, STATE_DIR_KEY))
+    return f"{root.rstrip('/')}/staylens/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store Spark reads; storage errors are raised."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, never-used folder below the workspace (one per call)."""
-    return os.path.join(workspace(spark, name), uuid.uuid4().hex)
+    return f"{workspace(spark, name)}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
