@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.session import cut_lineage
+from staylens.session import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,10 +14,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b`` (same type), one row per undirected link.  Each
     round takes the smallest label among neighbours and then follows labels one step further,
     so long chains need few rounds.  Links and labels stay distributed; each round is written
-    to the shared checkpoint folder.
+    as a table in the shared checkpoint folder.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")))
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node"))
+    both = written(links.select("a", "b").union(links.select("b", "a")))
+    labels = written(both.groupBy(F.col("a").alias("node"))
                          .agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         nearer = (both.join(labels, both.b == labels.node).groupBy("a")
@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         own = (labels.join(nearer, labels.node == nearer.a)
                .select("node", F.col("component").alias("before"),
                        F.least("component", "near").alias("component")))
-        own = cut_lineage(own)
+        own = written(own)
         ahead = own.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        stepped = cut_lineage(own.join(ahead, own.component == ahead.via)
+        stepped = written(own.join(ahead, own.component == ahead.via)
                               .select("node", "before", F.least("component", "further").alias("component")))
         labels = stepped.select("node", "component")
         if stepped.where("component != before").isEmpty():

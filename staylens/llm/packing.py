@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,18 +58,17 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
 
 def _curve_places(dimensions: int, bits: int):
     """Hilbert keys of texts by their words; without words the vector is zero."""
-    projection = np.random.default_rng(7).standard_normal((BUCKETS, dimensions))
+    projection = np.random.default_rng(7).standard_normal((BUCKETS, dimensions), dtype=np.float32)
 
     def run(texts: list[bytes]) -> list[pa.Array]:
         words = [text.lower().split() for text in texts]
         counts = np.array([len(w) for w in words], dtype=np.int64)
-        hashed = np.fromiter((zlib.crc32(w) for ws in words for w in ws), dtype=np.int64) % BUCKETS
+        hashed = np.fromiter(map(zlib.crc32, chain.from_iterable(words)), dtype=np.int64) % BUCKETS
         sums = np.zeros((len(texts), dimensions))
         if len(hashed):
             filled = counts > 0
             first = (np.cumsum(counts) - counts)[filled]
-            for d in range(dimensions):
-                sums[filled, d] = np.add.reduceat(projection[hashed, d], first)
+            sums[filled] = np.add.reduceat(projection[hashed], first, axis=0, dtype=np.float64)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         unit = np.divide(sums, length, out=np.zeros_like(sums), where=length > 0)
         cells = np.minimum(((unit + 1) / 2 * (1 << bits)).astype(np.int64), (1 << bits) - 1)
