@@ -27,10 +27,14 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
             yield batch.slice(start, end - start)
 
 
-def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the id and the text, as ``doc_id`` and ``text``; a null text is empty."""
-    return docs.select(docs[id_col].alias("doc_id"),
-                       F.coalesce(docs[text_col], F.lit("")).alias("text"))
+def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                with_rows: bool = False) -> DataFrame:
+    """Only the id and the text, as ``doc_id`` and ``text``; a null text is empty.
+
+    ``with_rows`` adds the whole row as the struct ``row``, so that no other name can clash.
+    """
+    rows = [F.struct(*(docs[c] for c in docs.columns)).alias("row")] if with_rows else []
+    return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *rows)
 
 
 def map_texts(texts: DataFrame, fields: str, start_task: Callable[[], PerSlice],

@@ -109,31 +109,34 @@ def _scan(texts: DataFrame, items: tuple[tuple[str, str], ...], window: int) ->
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                             id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                            item_text_col: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+                            item_text_col: str = "text", block_bytes: int = 32 << 20,
+                            with_rows: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit``, ``hits``, ``items``.
 
     ``n_hit`` counts the words inside an occurrence of a pattern; ``hits`` are the spans of such
     words (first, last, from 0); ``items`` are the ids, as sorted text, of test items with an
     occurrence.  Null texts have no words.  Test items without words or without id are never
-    found; items that repeat count once.  An empty test set finds nothing.
+    found; items that repeat count once.  An empty test set finds nothing.  ``with_rows`` adds each
+    document's whole row as ``row``.
     """
     items = benchmark.select(benchmark[item_col].cast("string").alias("item"),
                              benchmark[item_text_col].alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
     block = F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks))
-    found = keyed_texts(docs, id_col, text_col)
+    found = keyed_texts(docs, id_col, text_col, with_rows)
+    rows = ["row"] if with_rows else []
     for b in range(n_blocks):
         patterns = tuple(sorted(map(tuple, items.where(block == b).collect())))
         if b:  # the texts are written once for each further block, so that one block is in memory
-            found = cut_lineage(found.select("doc_id", F.col("whole").alias("text"),
+            found = cut_lineage(found.select("doc_id", *rows, F.col("whole").alias("text"),
                                              F.col("hits").alias("hits_before"),
                                              F.col("items").alias("items_before")))
         found = _scan(found.withColumn("whole", F.col("text")) if b < n_blocks - 1 else found, patterns, window)
         if b:
             found = (found.withColumn("hits", F.array_sort(F.concat("hits_before", "hits")))
                      .withColumn("items", F.array_sort(F.array_union("items_before", "items"))))
-    return found.select("doc_id", "n_words", _covered("hits").alias("n_hit"), "hits", "items")
+    return found.select("doc_id", *rows, "n_words", _covered("hits").alias("n_hit"), "hits", "items")
 
 
 def _covered(spans: str) -> Column:
@@ -148,6 +151,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from how many test items."""
     found = find_benchmark_passages(spark.read.parquet(f"{data_dir}/documents.parquet"),
                                     spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+    return found.select("doc_id", *rows, "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "hits", "items")

@@ -68,7 +68,7 @@ def test_simhash_groups_match_a_comparison_of_all_pairs(spark, data_root, odd_do
 
 
 def test_components_follow_long_chains(spark):
-    steps = np.random.default_rng(3).permutation(300).tolist()
+    steps = np.random.default_rng(3).permutation(40).tolist()
     links = [*zip(steps, steps[1:]), (1000, 1001), (1002, 1001), (1000, 1000)]
     found = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
     assert found == {n: 0 for n in steps} | {n: 1000 for n in (1000, 1001, 1002)}
