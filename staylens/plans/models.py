@@ -18,7 +18,7 @@ from staylens.ml.split import stratified_split
 from staylens.ml.text import TopicModel, hashed_tfidf_long, tfidf_long
 from staylens.operators import customers
 from staylens.scoring import feedback, rules
-from staylens.session import cut_lineage, workspace
+from staylens.session import cut_lineage, path_exists, workspace
 from staylens.sources import ingest
 from staylens.sources.tables import read_table
 from staylens.sources.tables import reviews as _reviews
@@ -99,7 +99,9 @@ def _observed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_model(spark: SparkSession, data_dir: str, name: str, with_status: bool = False,
                   cfg: training.TrainConfig | None = None) -> DataFrame:
-    split = _observed_split(spark, data_dir)
+    # The status model also learns from rows without a rating.
+    split = (cut_lineage(training.split_rows(ingest.training_rows(spark, data_dir))) if with_status
+             else _observed_split(spark, data_dir))
     bundle, scored = training.fit_service_models(split, cfg, which=(name,) if name else (),
                                                  with_status=with_status)
     target = "status" if with_status and not name else "rating"
@@ -129,15 +131,11 @@ def train_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating-model feature vectors of every labelled row (size, non-zeros)."""
+    """The rating models' sparse feature vector of every labelled row."""
     split = _observed_split(spark, data_dir)
     bundle, _ = training.fit_service_models(split, which=(), with_status=False)
     rows = bundle.featurize(training.with_client_features(split, bundle.stats))
-    from pyspark.ml.functions import vector_to_array
-    arr = vector_to_array(F.col("rating_x"))
-    return rows.select(*training.KEY, "split", F.col("label").cast("int").alias("label"),
-                       F.size(arr).alias("size"),
-                       F.size(F.filter(arr, lambda x: x != 0)).alias("non_zero"))
+    return rows.select(*training.KEY, "split", F.col("label").cast("int").alias("label"), "rating_x")
 
 
 def _labelled_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,16 +149,16 @@ def _labelled_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(labelled.drop("rating_predicted", "final_rating"), "label", training.KEY)
 
 
-def train_service_models(spark: SparkSession, data_dir: str,
-                         cfg: training.TrainConfig | None = None) -> DataFrame:
-    """Trains all models, saves the fitted state and the split and feature
+def train_service_models(spark: SparkSession, data_dir: str, cfg: training.TrainConfig | None = None,
+                         which: tuple[str, ...] = training.RATING_MODELS) -> DataFrame:
+    """Trains the status model and the rating models ``which``, saves the fitted state and the split and feature
     tables, records a manifest entry, and returns the leaderboard."""
     root = os.path.join(workspace(spark, "models"), data_key(data_dir))
     run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out = os.path.join(root, "runs", run)
     split = cut_lineage(_labelled_training_split(spark, data_dir))
     split.write.partitionBy("split").parquet(os.path.join(out, "split"))
-    bundle, scored = training.fit_service_models(split, cfg)
+    bundle, scored = training.fit_service_models(split, cfg, which)
     table = cut_lineage(training.evaluation_table(scored))
     chosen = table.where("chosen").select("model").first()
     bundle.chosen = chosen["model"] if chosen else training.RATING_MODELS[0]
@@ -174,21 +172,23 @@ def train_service_models(spark: SparkSession, data_dir: str,
         .withColumn("trained_time", F.current_timestamp()) \
         .withColumn("rows", F.lit(split.count())) \
         .withColumn("columns", F.array(*[F.lit(c) for c in split.columns]))
-    manifest.coalesce(1).write.json(os.path.join(out, "manifest"))
+    read_table(spark, data_dir, "source_files").select("db_file", "mtime").coalesce(1) \
+        .write.parquet(os.path.join(out, "sources"))
+    manifest.coalesce(1).write.mode("append").json(os.path.join(root, "runs", "completed"))
     return table
 
 
 def latest_models(spark: SparkSession, data_dir: str) -> training.ServiceModels:
-    """The newest completed training run's fitted state; trains if there is none."""
+    """The newest completed training run's fitted state.
+
+    If there is none, it trains the quickest rating model, so that scoring can start.
+    """
     root = os.path.join(workspace(spark, "models"), data_key(data_dir), "runs")
-    try:
-        done = (spark.read.json(os.path.join(root, "*", "manifest"))
-                .select(F.col("_metadata.file_path").alias("p"), "run")
-                .orderBy(F.desc("run")).first())
-    except Exception:
-        done = None
+    done = None
+    if path_exists(spark, f"{root}/completed"):
+        done = spark.read.json(f"{root}/completed").orderBy(F.desc("run")).first()
     if done is None:
-        train_service_models(spark, data_dir)
+        train_service_models(spark, data_dir, which=training.RATING_MODELS[:1])
         return latest_models(spark, data_dir)
     return training.ServiceModels.load(spark, os.path.join(root, done["run"], "state"))
 

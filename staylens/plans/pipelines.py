@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from staylens.ml.text import TopicModel
 from staylens.operators import clusters
 from staylens.plans.models import data_key, history_index, latest_models, score_requests
-from staylens.session import workspace
+from staylens.session import path_exists, workspace, written
 from staylens.sources import incremental, manifest
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
@@ -34,22 +34,16 @@ def latest_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _state(spark, "booking_state", data_dir)
     versions = manifest.booking_versions(_bookings(spark, data_dir),
                                          read_table(spark, data_dir, "source_files"))
-    try:
-        stored = spark.read.parquet(os.path.join(state, "versions"))
-        merged = manifest.merge_versions(stored.select(*versions.columns), versions)
-    except Exception:
-        merged = manifest.merge_versions(versions)
-    new = merged.join(_stored_keys(spark, state), ["booking_id", "version_hash"], "left_anti")
+    new = manifest.merge_versions(versions).join(_stored_keys(spark, state), ["booking_id", "version_hash"], "left_anti")
     new.write.mode("append").parquet(os.path.join(state, "versions"))
     return manifest.booking_state(spark.read.parquet(os.path.join(state, "versions"))
                                   .dropDuplicates(["booking_id", "version_hash"]))
 
 
 def _stored_keys(spark: SparkSession, state: str) -> DataFrame:
-    try:
-        return spark.read.parquet(os.path.join(state, "versions")).select("booking_id", "version_hash")
-    except Exception:
-        return spark.createDataFrame([], "booking_id bigint, version_hash bigint")
+    if path_exists(spark, f"{state}/versions"):
+        return spark.read.parquet(f"{state}/versions").select("booking_id", "version_hash")
+    return spark.createDataFrame([], "booking_id bigint, version_hash bigint")
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +92,11 @@ def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _state(spark, "comment_clusters", data_dir)
     table = os.path.join(state, "assignments")
     seed = _clusters(spark, data_dir).select("comment", "cluster_id", "assigned_at")
-    try:
+    known = seed
+    if path_exists(spark, table):
         known = spark.read.parquet(table).select("comment", "cluster_id", "assigned_at").unionByName(seed)
-    except Exception:
-        known = seed
-    result = clusters.assign_clusters(_reviews(spark, data_dir), known, _embeddings(spark, data_dir)).persist()
+    # Written before the table grows, else the result would read its own new rows as known ones.
+    result = written(clusters.assign_clusters(_reviews(spark, data_dir), known, _embeddings(spark, data_dir)))
     (result.where(F.col("source") == "new")
      .select("comment", "cluster_id", F.localtimestamp().alias("assigned_at"))
      .write.mode("append").parquet(table))
@@ -117,10 +111,7 @@ def embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = os.path.join(state, "cache")
     base = _embeddings(spark, data_dir).select("comment", "model_version",
                                                F.col("embedding").cast("array<double>").alias("embedding"))
-    try:
-        known = base.unionByName(spark.read.parquet(cache))
-    except Exception:
-        known = base
+    known = base.unionByName(spark.read.parquet(cache)) if path_exists(spark, cache) else base
     unseen = clusters.distinct_review_comments(_reviews(spark, data_dir)).join(
         known.select("comment").distinct(), "comment", "left_anti")
     topics = TopicModel.fit(_reviews(spark, data_dir).select(F.col("comments").alias("comment")), "comment")

@@ -74,11 +74,21 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/staylens/{name}"
 
 
+def _store(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store Spark reads; storage errors are raised."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    store, place = _store(spark, path)
+    return store.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table of part files."""
+    store, place = _store(spark, path)
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -26,17 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens import presets
+from staylens.session import path_exists
 from staylens.sources import ingest, manifest, tables
 
 
 def _committed(spark: SparkSession, state: str) -> DataFrame | None:
     """File records of the newest completed run, or None before the first."""
-    try:
-        records = spark.read.parquet(os.path.join(state, "manifest"))
-    except Exception:
+    if not path_exists(spark, f"{state}/completed"):
         return None
-    last = records.agg(F.max("run").alias("run")).first()["run"]
-    return records.where(F.col("run") == last)
+    last = spark.read.parquet(f"{state}/completed").agg(F.max("run")).first()[0]
+    if not path_exists(spark, f"{state}/manifest/run={last}"):  # a run that found no files
+        return spark.createDataFrame([], "db_file string, mtime timestamp, data_run string, run string")
+    return spark.read.parquet(f"{state}/manifest").where(F.col("run") == last)
 
 
 def _per_file_rows(source_files: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -72,6 +73,8 @@ def refresh(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
                          F.when(F.col("reread"), F.lit(run)).otherwise(F.col("data_run")).alias("data_run"),
                          F.lit(run).alias("run"), F.current_timestamp().alias("completed_at"))
     record.coalesce(1).write.mode("append").partitionBy("run").parquet(os.path.join(state, "manifest"))
+    # The run counts from here on, also when no file is left.
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{state}/completed")
     plan.unpersist()
     return read_merged(spark, state)
 
@@ -88,11 +91,9 @@ def read_merged(spark: SparkSession, state: str) -> DataFrame:
     frames = []
     for data_run, files in by_run.items():
         base = os.path.join(state, "runs", data_run, "files")
-        try:
-            # Partition pruning reads only the listed files' folders.
+        # A file without rows has no folder; partition pruning reads only the folders listed.
+        if any(path_exists(spark, f"{base}/source_db={name}") for name in files):
             frames.append(spark.read.parquet(base).where(F.col("source_db").isin(files)))
-        except Exception:
-            continue  # the run stored no rows (its files held none)
     if not frames:
         return spark.createDataFrame([], _merged_schema())
     merged = frames[0]

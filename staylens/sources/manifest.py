@@ -45,7 +45,8 @@ def booking_versions(bookings: DataFrame, source_files: DataFrame) -> DataFrame:
     """Distinct booking rows with their file's time; a row hash identifies a version."""
     files = source_files.select(F.col("db_file").alias("source_db"), F.col("mtime").alias("file_mtime"))
     distinct = bookings.dropDuplicates()
-    row_hash = F.xxhash64(*[F.col(c) for c in distinct.columns])
+    # The hash skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*distinct.columns, *[F.col(c).isNull() for c in distinct.columns])
     return (distinct.join(files, "source_db", "left")
             .select("booking_id", row_hash.alias("version_hash"), "file_mtime", "source_db",
                     "reservation_status", "is_canceled", "client_email"))
