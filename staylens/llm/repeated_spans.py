@@ -9,7 +9,7 @@ Spark groups all occurrences of a node and finds its earliest document and wheth
 alone leaves or enters it.  Joined back, this compacts each document into nonbranching paths:
 every document that holds a node of a path holds the whole path, so the earliest document of
 a window's node settles it if the window lies inside.  Only windows that reach over a branch are compared one
-by one.  Sequences are compared by two independent 64-bit hashes.
+by one.  Sequences are compared by two independent hashes, of 96 bits together.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from staylens.llm.batches import slices
 from staylens.session import written
 
-NODE_WORDS = 16
+NODE_WORDS = 8
 #: Odd multipliers of the two rolling hashes, and the marks of a document's start and end.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
-NODES = "doc_id bigint, row_hash bigint, at int, node bigint, node2 bigint, into bigint, out bigint"
-MARKED = ("doc_id bigint, row_hash bigint, n_words bigint, n_removed bigint, kept_sha256 string, "
+NODES = "doc_id bigint, row_hash int, at int, node bigint, node2 int, into bigint, out bigint"
+MARKED = ("doc_id bigint, row_hash int, n_words bigint, n_removed bigint, kept_sha256 string, "
           "spans array<struct<first:int,last:int>>, text string, "
-          "open array<struct<at:int,w:bigint,w2:bigint>>")
+          "open array<struct<at:int,w:bigint,w2:int>>")
 RESULT = ["doc_id", "n_words", "n_removed", "kept_sha256", "spans"]
 
 
@@ -105,8 +105,14 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return pick(out[:len(values) - width + 1], out[width - size:][:len(values) - width + 1])
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _edge(hashes: np.ndarray) -> pa.Array:
+    """48 bits of each hash: only the edges of one node are compared."""
+    return pa.array((hashes >> np.uint64(16)).view(np.int64))
 
 
 def _node_rows(window: int):
@@ -125,8 +131,8 @@ def _node_rows(window: int):
                 rows = pa.array(doc)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(rows), part.column("row_hash").take(rows),
-                     pa.array((at - runs.starts[doc]).astype(np.int32)), _signed(runs.hashed(at, at + NODE_WORDS)),
-                     _signed(runs.hashed(at, at + NODE_WORDS, 1)), _signed(into), _signed(out)],
+                     pa.array((at - runs.starts[doc]).astype(np.int32)), pa.array(runs.hashed(at, at + NODE_WORDS).view(np.int64)),
+                     pa.array(_short(runs.hashed(at, at + NODE_WORDS, 1))), _edge(into), _edge(out)],
                     names=["doc_id", "row_hash", "at", "node", "node2", "into", "out"])
 
     return run
@@ -170,7 +176,8 @@ def _mark(doc_id: int, words: list[bytes], nodes: list[dict], window: int) -> tu
     inside = (origin[place] <= starts) & (starts + window <= reach[place])
     removed = _covered(starts[inside & (earliest[place] < doc_id)], window, total)
     open_at = starts[~inside]
-    hashes = [runs.hashed(open_at, open_at + window, i).view(np.int64).tolist() for i in (0, 1)]
+    hashes = [runs.hashed(open_at, open_at + window).view(np.int64).tolist(),
+              _short(runs.hashed(open_at, open_at + window, 1)).tolist()]
     return removed, [{"at": a, "w": w, "w2": w2} for a, w, w2 in zip(open_at.tolist(), *hashes, strict=True)]
 
 
@@ -229,7 +236,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     from pyspark.sql.types import StructType
 
     texts = docs.select(docs[id_col].cast("bigint").alias("doc_id"),
-                        F.coalesce(docs[text_col], F.lit("")).alias("text")).withColumn("row_hash", F.xxhash64("text"))
+                        F.coalesce(docs[text_col], F.lit("")).alias("text")).withColumn("row_hash", F.hash("text"))
     nodes = written(texts.where("doc_id is not null").mapInArrow(_node_rows(window), NODES))
     shared = (nodes.groupBy("node", "node2")
               .agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"),
