@@ -2,8 +2,9 @@
 
 Each text becomes a vector of hashed words, projected to a few dimensions.  Its place on a
 Hilbert curve through those dimensions is a sort key: documents near each other on the curve
-use similar words.  Spark range-sorts the texts by that key, and each task lays the tokens of
-its documents end to end and cuts them into sequences.
+use similar words.  One pass over the texts finds their keys and token ids, which are written as
+a table.  Spark range-sorts that table by key, and each task lays the ids of its documents end to
+end and cuts them into sequences.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.batches import keyed_texts, map_texts, slices
 from staylens.llm.tokens import encoder, vocabulary_path
+from staylens.session import written
 
 DIMENSIONS = 4
 BITS = 12
@@ -77,6 +80,12 @@ def _curve_places(dimensions: int, bits: int):
     return run
 
 
+def _id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The ids of each document as one binary value."""
+    ends = np.concatenate([[0], np.cumsum(counts)]) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)])
+
+
 class SequenceCutter:
     """Lays documents end to end and cuts the ids every ``size`` ids.
 
@@ -139,20 +148,33 @@ def pack_sequences(docs: DataFrame, size: int = 1024, vocabulary: str | None = N
     """
     vocabulary = vocabulary or vocabulary_path()
     texts = keyed_texts(docs, id_col, text_col).withColumn("tie", F.monotonically_increasing_id())
-    placed = map_texts(texts, "place bigint", lambda: _curve_places(dimensions, bits), keep_text=True)
-    along = placed.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie").select("doc_id", "text")
+
+    def start_task():
+        tokens, places = encoder(vocabulary), _curve_places(dimensions, bits)
+
+        def run(batch: list[bytes]) -> list[pa.Array]:
+            ids, counts = tokens.encode(batch)
+            return [*places(batch), _id_bytes(ids.astype(tokens.id_type), counts)]
+
+        return run
+
+    # Range partitioning reads its input twice; the table keeps it from encoding the texts twice.
+    placed = written(map_texts(texts, "place bigint, ids binary", start_task))
+    along = placed.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie").select("doc_id", "ids")
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, cutter = encoder(vocabulary), SequenceCutter(size, TaskContext.get().partitionId() << 36)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        id_type, cutter = encoder(vocabulary).id_type, SequenceCutter(size, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            for part in slices(batch, "text"):
-                ids, counts = tokens.encode(part.column("text").cast(pa.binary()).to_pylist())
+            for part in slices(batch, "ids"):
+                stored = part.column("ids")
+                ids = np.frombuffer(b"".join(stored.to_pylist()), dtype=id_type).astype(np.int32)
+                counts = pc.binary_length(stored).to_numpy().astype(np.int64) // id_type.itemsize
                 yield pa.RecordBatch.from_arrays(cutter.add(part.column("doc_id"), ids, counts), names=names)
         if len(cutter.ids):
             yield pa.RecordBatch.from_arrays(cutter.finish(), names=names)
 
-    return along.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, {PIECES}")
+    return along.mapInArrow(cut, f"doc_id {docs.schema[id_col].dataType.simpleString()}, {PIECES}")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

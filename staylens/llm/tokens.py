@@ -48,6 +48,8 @@ class ChunkEncoder:
         self.merges.pre_tokenizer = WhitespaceSplit()
         self.newline = self.merges.token_to_id(NEWLINE)
         self.most_chunks = most_chunks
+        #: The smallest type that holds every id, for storage.
+        self.id_type = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
     def _forget(self) -> None:
