@@ -1,8 +1,8 @@
 """Packs documents into fixed-length training sequences, similar documents together.
 
-Each text becomes a vector of hashed words, projected to a few dimensions.  Its place on a
+Each text becomes a vector of hashed tokens, projected to a few dimensions.  Its place on a
 Hilbert curve through those dimensions is a sort key: documents near each other on the curve
-use similar words.  One pass over the texts finds their keys and token ids, which are written as
+use similar tokens.  One pass over the texts finds their keys and token ids, which are written as
 a table.  Spark range-sorts that table by key, and each task lays the ids of its documents end to
 end and cuts them into sequences.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,22 +59,16 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _curve_places(dimensions: int, bits: int):
-    """Hilbert keys of texts by their words; without words the vector is zero."""
+    """Hilbert keys of documents by their token ids, the end id included."""
     projection = np.random.default_rng(7).standard_normal((BUCKETS, dimensions), dtype=np.float32)
 
-    def run(texts: list[bytes]) -> list[pa.Array]:
-        words = [text.lower().split() for text in texts]
-        counts = np.array([len(w) for w in words], dtype=np.int64)
-        hashed = np.fromiter(map(zlib.crc32, chain.from_iterable(words)), dtype=np.int64) % BUCKETS
-        sums = np.zeros((len(texts), dimensions))
-        if len(hashed):
-            filled = counts > 0
-            first = (np.cumsum(counts) - counts)[filled]
-            sums[filled] = np.add.reduceat(projection[hashed], first, axis=0, dtype=np.float64)
-        length = np.linalg.norm(sums, axis=1, keepdims=True)
-        unit = np.divide(sums, length, out=np.zeros_like(sums), where=length > 0)
+    def run(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        # Fibonacci hashing: the top bits of the product choose the bucket.
+        hashed = (ids.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+        sums = np.add.reduceat(projection[hashed], np.cumsum(counts) - counts, axis=0, dtype=np.float64)
+        unit = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
         cells = np.minimum(((unit + 1) / 2 * (1 << bits)).astype(np.int64), (1 << bits) - 1)
-        return [pa.array(hilbert_key(cells, bits))]
+        return pa.array(hilbert_key(cells, bits))
 
     return run
 
@@ -154,7 +147,7 @@ def pack_sequences(docs: DataFrame, size: int = 1024, vocabulary: str | None = N
 
         def run(batch: list[bytes]) -> list[pa.Array]:
             ids, counts = tokens.encode(batch)
-            return [*places(batch), _id_bytes(ids.astype(tokens.id_type), counts)]
+            return [places(ids, counts), _id_bytes(ids.astype(tokens.id_type), counts)]
 
         return run
 
