@@ -93,19 +93,29 @@ def classification_report(scored: DataFrame, group=GROUP) -> DataFrame:
     return per_class.select(*cols).unionByName(summary.select(*cols))
 
 
-def weighted_auc(scored: DataFrame, group=GROUP) -> DataFrame:
+def weighted_auc(scored: DataFrame, group=GROUP, ranges: int = 64) -> DataFrame:
     """Support-weighted one-vs-rest ROC-AUC per group (ties count one half).
 
-    Rows are exploded per class and reduced to counts per distinct score, so
-    the running sum of negatives runs over distinct scores, not rows.
+    Rows are exploded per class and reduced to counts per distinct score.  The running sum of
+    negatives is taken within each of about ``ranges`` score ranges of similar size, plus the
+    negatives of all lower ranges, so that no task holds all scores of a class.
     """
     per_class = scored.select(*group, "label", F.posexplode("probs").alias("cls", "score"))
     counts = per_class.groupBy(*group, "cls", "score").agg(
         F.count_if(F.col("label") == F.col("cls")).alias("pos"),
         F.count_if(F.col("label") != F.col("cls")).alias("neg"))
-    w = (Window.partitionBy(*group, "cls").orderBy("score")
+    shares = [i / ranges for i in range(1, ranges)]
+    # One row per group and class: bounded by the models, so broadcast.
+    bounds = counts.groupBy(*group, "cls").agg(F.percentile_approx("score", shares).alias("_bounds"))
+    counts = (counts.join(F.broadcast(bounds), [*group, "cls"])
+              .withColumn("_range", F.size(F.filter("_bounds", lambda b: b <= F.col("score")))).drop("_bounds"))
+    lower = (Window.partitionBy(*group, "cls").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (counts.groupBy(*group, "cls", "_range").agg(F.sum("neg").alias("_neg"))
+               .select(*group, "cls", "_range", F.coalesce(F.sum("_neg").over(lower), F.lit(0)).alias("_lower")))
+    counts = counts.join(F.broadcast(offsets), [*group, "cls", "_range"])
+    w = (Window.partitionBy(*group, "cls", "_range").orderBy("score")
          .rowsBetween(Window.unboundedPreceding, -1))
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0))
+    below = F.col("_lower") + F.coalesce(F.sum("neg").over(w), F.lit(0))
     counts = counts.withColumn("_wins", F.col("pos") * (below + 0.5 * F.col("neg")))
     per = counts.groupBy(*group, "cls").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                             F.sum("_wins").alias("wins"))

@@ -26,11 +26,6 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicates counted once."""
-    return df.dropDuplicates()
-
-
 def normalize_text(df: DataFrame, keep=("source_db",), numeric=presets.NUMERIC_COLUMNS) -> DataFrame:
     """Trim and lowercase every text column; numbers stored as text are only trimmed."""
     cols = []

@@ -50,10 +50,11 @@ def top_bad_client_list(profile: DataFrame, n: int = 10) -> DataFrame:
 def top_bad_clients(reviews: DataFrame, bookings: DataFrame, n: int = 10) -> DataFrame:
     """Top bad clients with their number of (distinct) booking rows."""
     top = top_bad_client_list(client_review_profile(reviews), n)
-    counts = (bookings.dropDuplicates()
-              .select(norm_email(F.col("client_email")).alias("client_email"))
-              .join(F.broadcast(top.select("client_email")), "client_email")
-              .groupBy("client_email").agg(F.count(F.lit(1)).alias("bookings")))
+    # Only the rows of the top clients are compared with each other.
+    own = bookings.join(F.broadcast(top.select(F.col("client_email").alias("_top_email"))),
+                        norm_email(F.col("client_email")) == F.col("_top_email"))
+    counts = (own.dropDuplicates().groupBy(F.col("_top_email").alias("client_email"))
+              .agg(F.count(F.lit(1)).alias("bookings")))
     return (top.join(counts, "client_email", "left")
             .select("rank", "client_email", "bad_rate", "n_ratings",
                     F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings")))
@@ -86,30 +87,25 @@ def attach_client_features(bookings: DataFrame, reviews: DataFrame, n_top: int =
         "is_top_bad_client")
 
 
-def history_features(merged: DataFrame, reviews: DataFrame, n_top: int = 10) -> DataFrame:
-    """Merged rows with per-row client statistics, for customer history lookups."""
-    profile = client_review_profile(reviews)
-    top = top_bad_client_list(profile, n_top)
+def customer_index(merged: DataFrame, reviews: DataFrame, n_top: int = 10) -> DataFrame:
+    """Per email of the merged rows: rows, top-bad flag, bad-rating rate, mean rating, cancel rate.
+
+    Rows are reduced to one per email before the join, so a client with many bookings is never
+    gathered in one task.
+    """
     rating, _ = L.valid_rating(F.col("rating"))
-    rows = (merged.select(norm_email(F.col("client_email")).alias("client_email"),
-                          rating.alias("rating"),
-                          L.cancel_flag(F.col("is_canceled")).alias("_cancel"))
-            .where(F.col("client_email").isNotNull()))
-    rows = rows.join(profile.select("client_email", F.col("bad_rate").alias("client_bad_rate")),
-                     "client_email", "left")
-    rows = flag_top_bad_clients(rows, top)
-    return rows.select("client_email", "rating", "_cancel", "is_top_bad_client",
-                       F.coalesce("client_bad_rate", F.lit(0.0)).alias("client_bad_rate"))
-
-
-def customer_index(history: DataFrame) -> DataFrame:
-    """Per email: rows, mean top-bad flag, mean bad rate, mean rating, cancel rate."""
-    return history.groupBy("client_email").agg(
-        F.count(F.lit(1)).alias("history_rows"),
-        F.avg("is_top_bad_client").alias("bad_client_rate"),
-        F.avg("client_bad_rate").alias("client_bad_rate"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg(F.coalesce("_cancel", F.lit(0))).alias("cancel_rate"))
+    per_email = (merged.select(norm_email(F.col("client_email")).alias("client_email"), rating.alias("rating"),
+                               L.cancel_flag(F.col("is_canceled")).alias("_cancel"))
+                 .where(F.col("client_email").isNotNull())
+                 .groupBy("client_email").agg(F.count(F.lit(1)).alias("history_rows"),
+                                              F.avg("rating").alias("avg_rating"),
+                                              F.avg(F.coalesce("_cancel", F.lit(0))).alias("cancel_rate")))
+    profile = client_review_profile(reviews)
+    rows = flag_top_bad_clients(per_email.join(profile.select("client_email", "bad_rate"), "client_email", "left"),
+                                top_bad_client_list(profile, n_top))
+    return rows.select("client_email", "history_rows",
+                       F.col("is_top_bad_client").cast("double").alias("bad_client_rate"),
+                       F.coalesce("bad_rate", F.lit(0.0)).alias("client_bad_rate"), "avg_rating", "cancel_rate")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

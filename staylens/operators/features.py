@@ -57,12 +57,14 @@ def guest_group(bookings: DataFrame) -> DataFrame:
                            group.alias("guest_group"))
 
 
-def revenue_cols() -> dict[str, F.Column]:
+def revenue_cols(parse=parse_number) -> dict[str, F.Column]:
     """Nights, potential revenue, cancellation history rate and exposure."""
-    nights = _num("stays_in_weekend_nights") + _num("stays_in_week_nights")
-    revenue = _num("adr") * nights
-    total_prev = _num("previous_cancellations") + _num("previous_bookings_not_canceled")
-    rate = _num("previous_cancellations") / F.when(total_prev == 0, F.lit(1.0)).otherwise(total_prev)
+    number = {c: parse(F.col(c)) for c in ("stays_in_weekend_nights", "stays_in_week_nights", "adr",
+                                           "previous_cancellations", "previous_bookings_not_canceled")}
+    nights = number["stays_in_weekend_nights"] + number["stays_in_week_nights"]
+    revenue = number["adr"] * nights
+    total_prev = number["previous_cancellations"] + number["previous_bookings_not_canceled"]
+    rate = number["previous_cancellations"] / F.when(total_prev == 0, F.lit(1.0)).otherwise(total_prev)
     exposure = revenue * rate
     return {"total_nights": nights, "potential_revenue": revenue,
             "total_previous_bookings": total_prev, "cancellation_history_rate": rate,
@@ -88,8 +90,3 @@ def context_columns() -> dict[str, F.Column]:
                  "days_in_waiting_list_group": bands["days_in_waiting_list_group"],
                  "guest_group": group})
     return cols
-
-
-def with_context(df: DataFrame) -> DataFrame:
-    """Adds the twelve context fields (replacing raw columns of the same name)."""
-    return df.withColumns(context_columns())

@@ -8,13 +8,13 @@ corporate booker are reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from staylens import presets
 from staylens.functions import labels as L
-from staylens.functions.numeric import parse_number, round_half_up
+from staylens.functions.numeric import parse_decimal, parse_number, round_half_up
 from staylens.functions.text import clean_comment, norm_text, tag_issues
 from staylens.operators import features
 from staylens.operators.customers import client_review_profile
@@ -67,10 +67,10 @@ def value_shares(rows: DataFrame, column: str = "reservation_status") -> DataFra
                          round_half_up(F.lit(100.0) * F.col("rows") / total, 2).alias("percent"))
 
 
-def target_by_branch(rows: DataFrame) -> DataFrame:
-    """Rows per (hotel, rating)."""
-    return (rows.where(F.col("hotel").isNotNull() & (F.col("hotel") != "") & F.col("rating").isNotNull())
-            .groupBy("hotel", "rating").agg(F.count(F.lit(1)).alias("rows")))
+def target_by_branch(rows: DataFrame, target: str = "rating") -> DataFrame:
+    """Rows per hotel and value of the target column."""
+    return (rows.where(F.col("hotel").isNotNull() & (F.col("hotel") != "") & F.col(target).isNotNull())
+            .groupBy("hotel", target).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def _long(rows: DataFrame, dims: dict[str, F.Column], keep: list[str]) -> DataFrame:
@@ -79,18 +79,18 @@ def _long(rows: DataFrame, dims: dict[str, F.Column], keep: list[str]) -> DataFr
     return rows.select(*keep, pairs).select(*keep, "_p.dimension", "_p.value")
 
 
-def target_by_dimension(rows: DataFrame) -> DataFrame:
-    """Rating counts by each of the twelve context dimensions, one long table."""
+def target_by_dimension(rows: DataFrame, target: str = "rating") -> DataFrame:
+    """Counts of the target's values by each of the twelve context dimensions, one long table."""
     dims = features.context_columns()
     dims["hotel"] = F.col("hotel")
-    long = _long(rows.where(F.col("rating").isNotNull()), dims, ["rating"])
+    long = _long(rows.where(F.col(target).isNotNull()), dims, [target])
     return (long.where(F.col("value").isNotNull() & (F.col("value") != ""))
-            .groupBy("dimension", "value", "rating").agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy("dimension", "value", target).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def profile_dimensions() -> dict[str, F.Column]:
     dims = {c: L.canonical(c) for c in presets.PROFILE_DIMENSIONS[:6]}
-    dims["arrival_date_year"] = parse_number(F.col("arrival_date_year")).cast("bigint").cast("string")
+    dims["arrival_date_year"] = parse_number(F.col("arrival_date_year")).try_cast("bigint").cast("string")
     return dims
 
 
@@ -122,7 +122,7 @@ def status_pivot(bookings: DataFrame) -> DataFrame:
 
 def revenue_at_risk_by_hotel_season(bookings: DataFrame) -> DataFrame:
     """Bookings, cancellation rate and revenue at risk per hotel and season."""
-    rev = features.revenue_cols()
+    rev = features.revenue_cols(parse_decimal)
     rows = (bookings.dropDuplicates()
             .select(norm_text(F.col("hotel")).alias("hotel"),
                     features.season_group_col().alias("season_group"),
@@ -141,7 +141,7 @@ def monthly_cancellations(bookings: DataFrame) -> DataFrame:
     month_no = L.lookup({m: i + 1 for i, m in enumerate(presets.MONTHS)}, month)
     rows = (bookings.dropDuplicates()
             .select(norm_text(F.col("hotel")).alias("hotel"),
-                    parse_number(F.col("arrival_date_year")).cast("int").alias("arrival_year"),
+                    parse_number(F.col("arrival_date_year")).try_cast("int").alias("arrival_year"),
                     month_no.cast("int").alias("arrival_month"),
                     L.cancel_flag(F.col("is_canceled")).alias("_cancel"),
                     parse_number(F.col("adr")).alias("_adr"))
@@ -179,12 +179,6 @@ def _segments_for(rows: DataFrame, reviews: DataFrame) -> DataFrame:
                                                      F.lit(presets.CLIENT_SEGMENTS["unknown"]))))
 
 
-def tagged_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with their cleaned text and issue tags."""
-    return (reviews.withColumn("cleaned", clean_comment(F.col("comments")))
-            .withColumn("issues", tag_issues(F.col("cleaned"))))
-
-
 def issue_mentions(reviews: DataFrame) -> DataFrame:
     """Reviews per issue category, overall and among bad reviews."""
     rating, _ = L.valid_rating(F.col("rating"))
@@ -222,12 +216,12 @@ def complaint_topics_by_hotel(rows: DataFrame) -> DataFrame:
     bad = (rows.where(F.col("hotel").isNotNull() & (F.col("hotel") != "") & (F.col("rating") <= 2))
            .select("hotel", clean_comment(F.col("comment")).alias("cleaned"))
            .select("hotel", tag_issues(F.col("cleaned")).alias("issues")))
-    totals = bad.groupBy("hotel").agg(F.count(F.lit(1)).alias("_total"))
-    per_issue = (bad.select("hotel", F.explode("issues").alias("issue"))
-                 .groupBy("hotel", "issue").agg(F.count(F.lit(1)).alias("bad_reviews")))
-    return (per_issue.join(totals, "hotel")
-            .select("hotel", "issue", "bad_reviews",
-                    (F.col("bad_reviews") / F.col("_total")).alias("share")))
+    # The null issue stands for the review itself, so one aggregate gives both counts.
+    counts = (bad.select("hotel", F.explode(F.concat(F.array(F.lit(None).cast("string")), "issues")).alias("issue"))
+              .groupBy("hotel", "issue").agg(F.count(F.lit(1)).alias("bad_reviews")))
+    total = F.sum(F.when(F.col("issue").isNull(), F.col("bad_reviews"))).over(Window.partitionBy("hotel"))
+    return (counts.select("hotel", "issue", "bad_reviews", (F.col("bad_reviews") / total).alias("share"))
+            .where(F.col("issue").isNotNull()))
 
 
 def adr_quantiles(bookings: DataFrame, quantiles=(0.05, 0.25, 0.5, 0.75, 0.95),
@@ -256,17 +250,22 @@ def top_clients_by_count(rows: DataFrame, band: str = "Bad", n: int = 10) -> Dat
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "client_email", "rows")
 
 
-def dashboard(spark: SparkSession, rows: DataFrame, reviews: DataFrame, target: str = "rating",
-              service_filter=None, hotels=None) -> dict[str, DataFrame]:
-    """Every dashboard report for one target, service label and hotel filter."""
-    sliced = slice_filter(rows, service_filter, hotels)
-    reports = {
+def dashboard(rows: DataFrame, target: str = "rating", service_filter=None, hotels=None) -> dict[str, DataFrame]:
+    """Every dashboard report over the rows that pass the service-label and hotel filters.
+
+    ``target`` is ``rating`` or ``reservation_status``: the column that the spread and both
+    breakdowns count.
+    """
+    if target not in ("rating", "reservation_status"):
+        raise ValueError(f"unknown target {target!r}")
+    status = norm_text(F.col("reservation_status"))
+    sliced = (slice_filter(rows, service_filter, hotels)
+              .withColumn("reservation_status", F.when(status != "", status)))
+    return {
         "kpis": service_kpis(sliced),
-        "rating_distribution": rating_distribution(sliced),
-        "status_shares": value_shares(sliced),
-        "by_branch": target_by_branch(sliced),
-        "by_dimension": target_by_dimension(sliced),
+        "spread": rating_distribution(sliced) if target == "rating" else value_shares(sliced),
+        "by_branch": target_by_branch(sliced, target),
+        "by_dimension": target_by_dimension(sliced, target),
         "top_clients": top_clients_by_count(sliced),
-        "issue_reach": issue_reach(reviews),
+        "issue_reach": issue_reach(sliced.withColumnRenamed("comment", "comments")),
     }
-    return reports

@@ -1,11 +1,15 @@
 """Query plans over the exported tables: each function takes a session and the
-folder holding the Parquet tables, and returns a lazy DataFrame."""
+folder holding the Parquet tables, and returns a DataFrame.
+
+Some also write tables for other jobs; ``staylens.session.saved_table`` reads them by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import cleaning, comments, customers, features, profile, reports
+from staylens.session import save_table, written
 from staylens.sources import ingest
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
@@ -23,7 +27,10 @@ def _service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sources ---------------------------------------------------------------
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _merged(spark, data_dir)
+    """Writes ``merged_rows``, one folder per source file, and ``merge_issues``, the listed tables that can't be merged."""
+    save_table(ingest.catalog_issues(read_table(spark, data_dir, "source_files")), data_dir, "merge_issues")
+    # Rebalancing gathers each file's rows in few tasks, and splits large files.
+    return save_table(_merged(spark, data_dir).hint("rebalance", "source_db"), data_dir, "merged_rows", ("source_db",))
 
 
 def scan_scoring_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +60,15 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.validate_rating(_reviews(spark, data_dir))
+    """Also writes ``rejected_ratings``: rows per rejected value."""
+    validated = cleaning.validate_rating(_reviews(spark, data_dir))
+    save_table(cleaning.rejected_ratings(validated), data_dir, "rejected_ratings")
+    return validated
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes ``complete_bookings``: the rows that stay."""
+    save_table(cleaning.complete_rows(_bookings(spark, data_dir)), data_dir, "complete_bookings")
     return cleaning.drop_incomplete_report(_bookings(spark, data_dir))
 
 
@@ -105,7 +117,11 @@ def client_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_bad_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.top_bad_clients(_reviews(spark, data_dir), _bookings(spark, data_dir))
+    """Also writes ``flagged_bookings``: every booking with ``is_top_bad_client``."""
+    bookings = _bookings(spark, data_dir)
+    top = save_table(customers.top_bad_clients(_reviews(spark, data_dir), bookings), data_dir, "top_bad_clients")
+    save_table(customers.flag_top_bad_clients(bookings, top), data_dir, "flagged_bookings")
+    return top
 
 
 def attach_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +129,8 @@ def attach_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = customers.history_features(ingest.training_rows(spark, data_dir), _reviews(spark, data_dir))
-    return customers.customer_history(read_table(spark, data_dir, "score_requests"),
-                                      customers.customer_index(history))
+    index = customers.customer_index(ingest.training_rows(spark, data_dir), _reviews(spark, data_dir))
+    return customers.customer_history(read_table(spark, data_dir, "score_requests"), index)
 
 
 # -- reports -----------------------------------------------------------------
@@ -187,9 +202,8 @@ def adr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_dashboard(spark: SparkSession, data_dir: str, target: str = "rating",
                       service_filter=None, hotels=None) -> DataFrame:
     """All dashboard reports for one filter, stacked as (report, row JSON)."""
-    from pyspark.sql import functions as F
-    parts = reports.dashboard(spark, _service_rows(spark, data_dir), _reviews(spark, data_dir),
-                              target, service_filter, hotels)
+    # Written once: every report reads the same merged rows.
+    parts = reports.dashboard(written(_service_rows(spark, data_dir)), target, service_filter, hotels)
     frames = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
               for name, df in parts.items()]
     out = frames[0]
@@ -209,7 +223,10 @@ def missing_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.missingness_chi2(_bookings(spark, data_dir))
+    """Also writes ``missingness_verdicts``: non-random and random verdicts per column."""
+    tests = save_table(profile.missingness_chi2(_bookings(spark, data_dir)), data_dir, "missingness_tests")
+    save_table(profile.chi2_verdicts(tests), data_dir, "missingness_verdicts")
+    return tests
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +273,6 @@ def comment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key phrases of the comments of each validated rating."""
-    from pyspark.sql import functions as F
-
     from staylens.functions.labels import valid_rating
     rev = _reviews(spark, data_dir)
     rating, _ = valid_rating(F.col("rating"))

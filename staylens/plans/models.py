@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
 import uuid
@@ -18,17 +17,12 @@ from staylens.ml.split import stratified_split
 from staylens.ml.text import TopicModel, hashed_tfidf_long, tfidf_long
 from staylens.operators import customers
 from staylens.scoring import feedback, rules
-from staylens.session import cut_lineage, path_exists, workspace
+from staylens.session import cut_lineage, data_key, path_exists, save_table, workspace
 from staylens.sources import ingest
 from staylens.sources.tables import read_table
 from staylens.sources.tables import reviews as _reviews
 
 
-def data_key(data_dir: str) -> str:
-    """Stable short name of an input folder, for its durable state."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-
-
 def _rated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     rating, _ = L.valid_rating(F.col("rating"))
     return (_reviews(spark, data_dir).dropDuplicates(["review_id"])
@@ -51,9 +45,11 @@ def tfidf_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lsa_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes ``review_topics``: the topic values of each review."""
     docs = _reviews(spark, data_dir).dropDuplicates(["review_id"]) \
         .select("review_id", F.coalesce("comments", F.lit("")).alias("comment"))
     model = TopicModel.fit(docs, "comment")
+    save_table(model.transform(docs, "comment").drop("comment"), data_dir, "review_topics")
     return model.singular_values(spark)
 
 
@@ -75,10 +71,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes the rows as ``split_rows``."""
     rows = ingest.training_rows(spark, data_dir)
     rating, _ = L.valid_rating(F.col("rating"))
     rows = rows.select("source_db", "booking_id", "review_id", rating.alias("rating"))
-    return stratified_split(rows, "rating", ["source_db", "booking_id", "review_id"])
+    return save_table(stratified_split(rows, "rating", ["source_db", "booking_id", "review_id"]), data_dir, "split_rows")
 
 
 def impute_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +191,7 @@ def latest_models(spark: SparkSession, data_dir: str) -> training.ServiceModels:
 
 
 def history_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = customers.history_features(ingest.training_rows(spark, data_dir), _reviews(spark, data_dir))
-    return customers.customer_index(history)
+    return customers.customer_index(ingest.training_rows(spark, data_dir), _reviews(spark, data_dir))
 
 
 def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame,

@@ -11,8 +11,8 @@ from pyspark.sql.window import Window
 
 from staylens.ml.text import TopicModel
 from staylens.operators import clusters
-from staylens.plans.models import data_key, history_index, latest_models, score_requests
-from staylens.session import path_exists, workspace, written
+from staylens.plans.models import history_index, latest_models, score_requests
+from staylens.session import data_key, path_exists, save_table, workspace, written
 from staylens.sources import incremental, manifest
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
@@ -88,7 +88,9 @@ def cluster_comments(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
 
 def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigns every distinct comment and appends the new assignments to the
-    job's assignment table (seeded from comment_clusters on the first run)."""
+    job's assignment table (seeded from comment_clusters on the first run).
+
+    Also writes ``clustered_reviews``: every review row with its cluster_id."""
     state = _state(spark, "comment_clusters", data_dir)
     table = os.path.join(state, "assignments")
     seed = _clusters(spark, data_dir).select("comment", "cluster_id", "assigned_at")
@@ -100,27 +102,42 @@ def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     (result.where(F.col("source") == "new")
      .select("comment", "cluster_id", F.localtimestamp().alias("assigned_at"))
      .write.mode("append").parquet(table))
+    save_table(clusters.attach_clusters(_reviews(spark, data_dir), result), data_dir, "clustered_reviews")
     return result
 
 
+def _comment_encoder(spark: SparkSession, data_dir: str) -> tuple[TopicModel, str]:
+    """The job's saved encoder and the version its vectors carry; fitted on the reviews of the first run."""
+    path = f"{_state(spark, 'comment_encoder', data_dir)}/topics"
+    if not path_exists(spark, f"{path}/singular/_SUCCESS"):
+        fitted = TopicModel.fit(_reviews(spark, data_dir).select(F.col("comments").alias("comment")), "comment")
+        fitted.save(spark, path)
+    encoder = TopicModel.load(spark, path)
+    return encoder, f"topics-{encoder.k}"
+
+
 def embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embeds distinct review comments missing from the cache and appends them
-    to the job's cache copy; the default encoder is the LSA topic projection
-    (unit length), a caller may pass any text → vector function instead."""
-    state = _state(spark, "embedding_cache", data_dir)
-    cache = os.path.join(state, "cache")
-    base = _embeddings(spark, data_dir).select("comment", "model_version",
-                                               F.col("embedding").cast("array<double>").alias("embedding"))
-    known = base.unionByName(spark.read.parquet(cache)) if path_exists(spark, cache) else base
-    unseen = clusters.distinct_review_comments(_reviews(spark, data_dir)).join(
-        known.select("comment").distinct(), "comment", "left_anti")
-    topics = TopicModel.fit(_reviews(spark, data_dir).select(F.col("comments").alias("comment")), "comment")
-    vec = topics.transform(unseen, "comment", prefix="_t")
-    cols = [F.col(f"_t{i}") for i in range(topics.k)]
-    added = vec.select("comment", F.lit(f"lsa-{topics.k}").alias("model_version"),
-                       clusters.unit(F.array(*cols)).alias("embedding"))
-    added.write.mode("append").parquet(cache)
-    return spark.read.parquet(cache).select("comment", "model_version", "embedding")
+    """Embeds each distinct review comment that has no vector of the job's encoder yet.
+
+    Vectors are topic values of unit length; a comment without any known term gets the first
+    topic, which all texts share.  The result is the whole cache: given vectors and added ones,
+    told apart by ``model_version``.  Only vectors of one version can be compared.
+    """
+    cache = os.path.join(_state(spark, "embedding_cache", data_dir), "cache")
+    encoder, version = _comment_encoder(spark, data_dir)
+    unseen = clusters.distinct_review_comments(_reviews(spark, data_dir))
+    if path_exists(spark, cache):
+        known = spark.read.parquet(cache).where(F.col("model_version") == version)
+        unseen = unseen.join(known.select("comment"), "comment", "left_anti")
+    topics = F.array(*[F.col(f"_t{i}") for i in range(encoder.k)])
+    first = F.array(*[F.lit(float(i == 0)) for i in range(encoder.k)])
+    (encoder.transform(unseen, "comment", prefix="_t")
+     .select("comment", F.lit(version).alias("model_version"),
+             F.when(F.exists(topics, lambda x: x != 0), clusters.unit(topics)).otherwise(first).alias("embedding"))
+     .write.mode("append").parquet(cache))
+    given = _embeddings(spark, data_dir).select("comment", "model_version",
+                                                F.col("embedding").cast("array<double>").alias("embedding"))
+    return given.unionByName(spark.read.parquet(cache))
 
 
 # -- feedback over fixed model scores --------------------------------------------------

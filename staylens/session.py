@@ -9,7 +9,10 @@ unset; a private temporary folder then serves the one process.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +94,29 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, never-used folder below the workspace (one per call)."""
-    return f"{workspace(spark, name)}/{uuid.uuid4().hex}"
+def data_key(data_dir: str) -> str:
+    """Stable short name of an input folder, for its durable state."""
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:16]
+
+
+def save_table(df: DataFrame, data_dir: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes a result of the tables in ``data_dir`` for other jobs, and reads it back.
+
+    Each call adds a version; earlier ones stay until their owner removes them.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{workspace(df.sparkSession, 'tables')}/{data_key(data_dir)}/{name}/{version}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The newest complete version that ``save_table`` wrote."""
+    root = f"{workspace(spark, 'tables')}/{data_key(data_dir)}/{name}"
+    store, place = _store(spark, root)
+    versions = sorted((f.getPath().getName() for f in store.listStatus(place)), reverse=True)
+    return spark.read.parquet(f"{root}/{next(v for v in versions if path_exists(spark, f'{root}/{v}/_SUCCESS'))}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
