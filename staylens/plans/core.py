@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import cleaning, comments, customers, features, profile, reports
+from staylens.operators import cleaning, comments, customers, features, occupancy, profile, reports
 from staylens.session import save_table, written
-from staylens.sources import ingest
+from staylens.sources import ingest, reconcile
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
 from staylens.sources.tables import reviews as _reviews
@@ -41,6 +41,11 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.table_catalog(read_table(spark, data_dir, "source_files"))
 
 
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reconcile(read_table(spark, data_dir, "source_files"), _bookings(spark, data_dir),
+                               _reviews(spark, data_dir), _merged(spark, data_dir))
+
+
 # -- cleaning ----------------------------------------------------------------
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +176,14 @@ def status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.status_pivot(_bookings(spark, data_dir))
 
 
+def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes ``quarantined_stays``: bookings that can't be counted, with the reason."""
+    current = occupancy.current_bookings(_bookings(spark, data_dir), read_table(spark, data_dir, "source_files"))
+    stays = written(occupancy.stays(current))
+    save_table(stays.where("reason IS NOT NULL"), data_dir, "quarantined_stays")
+    return occupancy.nightly_occupancy(stays)
+
+
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_cancellations(_bookings(spark, data_dir))
 

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from staylens import presets
 from staylens.ml.text import TopicModel
 from staylens.operators import clusters
+from staylens.operators.cleaning import rejected_ratings, validate_rating
+from staylens.operators.feature_table import feature_table
 from staylens.plans.models import history_index, latest_models, score_requests
-from staylens.session import data_key, path_exists, save_table, workspace, written
-from staylens.sources import incremental, manifest
+from staylens.session import data_key, path_exists, save_table, saved_table, workspace, written
+from staylens.sources import incremental, ingest, manifest
 from staylens.sources.tables import bookings as _bookings
 from staylens.sources.tables import read_table
 from staylens.sources.tables import reviews as _reviews
@@ -140,6 +143,40 @@ def embed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return given.unionByName(spark.read.parquet(cache))
 
 
+# -- the processed table ----------------------------------------------------------------
+
+def _files_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that the ingest reads, with its time, stored rows and columns."""
+    files = read_table(spark, data_dir, "source_files").groupBy("db_file").agg(
+        F.max("mtime").alias("mtime"), F.array_distinct(F.flatten(F.collect_list("table_names"))).alias("_tables"))
+    rows = (_bookings(spark, data_dir).select("source_db", F.lit("bookings").alias("_table"))
+            .unionByName(_reviews(spark, data_dir).select("source_db", F.lit("reviews").alias("_table")))
+            .groupBy(F.col("source_db").alias("db_file"), "_table").agg(F.count(F.lit(1)).alias("_rows")))
+    columns = F.when(F.col("_table") == "bookings", F.lit(presets.BOOKING_COLUMNS)).otherwise(F.lit(presets.REVIEW_COLUMNS))
+    listed = files.withColumn("_table", F.explode("_tables")).where(F.col("_table").isin("bookings", "reviews"))
+    return (listed.join(rows, ["db_file", "_table"], "left").groupBy("db_file", "mtime")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list(columns)))).alias("columns")))
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed table; built again only when a file was added, changed or removed.
+
+    Also writes ``feature_table_files``, the files read, and ``rejected_ratings``, rows per rejected value.
+    """
+    files = written(_files_read(spark, data_dir))
+    built, earlier = (saved_table(spark, data_dir, t) for t in ("feature_table", "feature_table_files"))
+    if built is not None and earlier is not None:
+        if files.exceptAll(earlier).isEmpty() and earlier.exceptAll(files).isEmpty():
+            return built
+    reviews = _reviews(spark, data_dir)
+    table = feature_table(ingest.ingest_sources(spark, data_dir), reviews, assign_comment_clusters(spark, data_dir))
+    save_table(rejected_ratings(validate_rating(reviews)), data_dir, "rejected_ratings")
+    result = save_table(table, data_dir, "feature_table")
+    save_table(files, data_dir, "feature_table_files")
+    return result
+
+
 # -- feedback over fixed model scores --------------------------------------------------
 
 def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +193,6 @@ def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     from staylens.scoring import feedback, rules
-    from staylens.sources import ingest
     scored = _scored_requests(spark, data_dir)
     prepared = rules.prepare_requests(read_table(spark, data_dir, "score_requests"),
                                       history_index(spark, data_dir))
@@ -167,7 +203,6 @@ def similar_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from staylens.scoring import feedback, rules
-    from staylens.sources import ingest
     scored = _scored_requests(spark, data_dir)
     prepared = rules.prepare_requests(read_table(spark, data_dir, "score_requests"),
                                       history_index(spark, data_dir))

@@ -111,12 +111,16 @@ def save_table(df: DataFrame, data_dir: str, name: str, partition_by: tuple[str,
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The newest complete version that ``save_table`` wrote."""
+def saved_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The newest complete version that ``save_table`` wrote, if there is one."""
     root = f"{workspace(spark, 'tables')}/{data_key(data_dir)}/{name}"
+    if not path_exists(spark, root):
+        return None
     store, place = _store(spark, root)
     versions = sorted((f.getPath().getName() for f in store.listStatus(place)), reverse=True)
-    return spark.read.parquet(f"{root}/{next(v for v in versions if path_exists(spark, f'{root}/{v}/_SUCCESS'))}")
+    complete = (f"{root}/{v}" for v in versions if path_exists(spark, f"{root}/{v}/_SUCCESS"))
+    newest = next(complete, None)
+    return spark.read.parquet(newest) if newest else None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

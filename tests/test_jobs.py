@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.ml import metrics
-from staylens.operators import customers, reports
+from staylens.operators import customers, occupancy, reports
 from staylens.plans import core, models, pipelines
 from staylens.session import saved_table
 
@@ -100,3 +101,52 @@ def test_reviews_carry_their_cluster(spark, odd):
     rows = saved_table(spark, odd, "clustered_reviews").collect()
     assert len(rows) == spark.read.parquet(f"{odd}/reviews.parquet").count()
     assert all(r["cluster_id"] == assigned.get(r["comments"], -1) for r in rows)
+
+
+def test_files_are_accounted_for(spark, odd):
+    got = core.ingest_reconciliation(spark, odd).toPandas().set_index("db_file")
+    files, b, r = (pd.read_parquet(f"{odd}/{t}.parquet") for t in ("source_files", "bookings", "reviews"))
+    lists = {t: {f for f, names in zip(files["db_file"], files["table_names"]) if names is not None and t in names}
+             for t in ("bookings", "reviews")}
+    assert set(got.index) == set(files["db_file"].dropna()) | set(b["source_db"].dropna()) | set(r["source_db"].dropna())
+    for frame in (b, r):
+        frame["key"] = frame["client_email"].str.strip().str.lower().replace("", None)
+    for name, row in got.iterrows():
+        own_b, own_r = b[b["source_db"] == name], r[r["source_db"] == name]
+        assert (row["bookings_rows"], row["reviews_rows"]) == (len(own_b), len(own_r))
+        read_b = own_b if name in lists["bookings"] else own_b[:0]
+        read_r = own_r if name in lists["reviews"] else own_r[:0]
+        assert row["skipped_rows"] == len(own_b) + len(own_r) - len(read_b) - len(read_r)
+        pairs = read_b.dropna(subset="key")[["key"]].merge(read_r.dropna(subset="key")[["key"]], on="key")
+        matched = read_b["key"].isin(pairs["key"]).sum(), read_r["key"].isin(pairs["key"]).sum()
+        assert (row["matched_bookings"], row["matched_reviews"]) == matched
+        assert row["merged_rows"] == len(pairs) + len(read_b) + len(read_r) - sum(matched)
+    assert got["kept_rows"].sum() == core._merged(spark, odd).count()
+
+
+def test_occupancy_by_hand(spark):
+    names = ["booking_id", "source_db", "hotel", "arrival_date_year", "arrival_date_month", "arrival_date_day_of_month",
+             "stays_in_weekend_nights", "stays_in_week_nights", "adr", "is_canceled", "reservation_status", "client_email"]
+    # Made-up bookings: a superseded version, a lost stay over a leap day, no nights, and four that can't be counted.
+    rows = [(1, "old", "City", "2016", "feb", "28", "1", "1", "50", "yes", None, None),
+            (1, "new", " City ", "2016", "feb", "28", "1", "1", "100", "0", "Check-Out", None),
+            (2, "new", "city", "2016", "February", "29.0", "0", "2", None, None, "No-Show", None),
+            (3, "new", "city", "2016", "march", "1", "0", "0", "70", "0", None, None),
+            (4, "new", "city", "2015", "feb", "29", "0", "1", "70", "0", None, None),
+            (5, "new", "", "2016", "feb", "2", "0", "1", "70", "0", None, None),
+            (6, "new", "city", "2016", "feb", "2", "0.5", "1", "70", "0", None, None),
+            (7, "new", "city", "2016", "feb", "2", "0", "400", "70", "0", None, None)]
+    bookings = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'booking_id' else 'string'}" for n in names))
+    files = spark.createDataFrame([("old", 1), ("new", 2)], "db_file string, mtime long")
+    stays = occupancy.stays(occupancy.current_bookings(bookings, files))
+    reasons = {r["booking_id"]: r["reason"] for r in stays.where("reason IS NOT NULL").collect()}
+    assert reasons == {4: "no valid arrival date", 5: "no hotel", 6: "fractional nights", 7: "too many nights"}
+    got = [(str(r["night"]), *tuple(r)[2:]) for r in occupancy.nightly_occupancy(stays).orderBy("night").collect()]
+    assert got == [("2016-02-28", 1, 0, 100.0, 0.0), ("2016-02-29", 1, 1, 100.0, 0.0), ("2016-03-01", 0, 1, 0.0, 0.0)]
+
+
+def test_feature_table_is_built_once(spark, odd):
+    table = pipelines.build_feature_table(spark, odd)
+    assert table.count() == core._merged(spark, odd).count()
+    assert pipelines.build_feature_table(spark, odd).inputFiles() == table.inputFiles()
+    assert table.where("season_group IS NULL OR guest_group IS NULL OR cluster_id IS NULL").count() == 0
