@@ -11,8 +11,7 @@ from pyspark.sql.window import Window
 
 from staylens import presets
 from staylens.ml.text import TopicModel
-from staylens.operators import clusters
-from staylens.operators.cleaning import rejected_ratings, validate_rating
+from staylens.operators import cleaning, clusters
 from staylens.operators.feature_table import feature_table
 from staylens.plans.models import history_index, latest_models, score_requests
 from staylens.session import data_key, path_exists, save_table, saved_table, workspace, written
@@ -171,7 +170,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
             return built
     reviews = _reviews(spark, data_dir)
     table = feature_table(ingest.ingest_sources(spark, data_dir), reviews, assign_comment_clusters(spark, data_dir))
-    save_table(rejected_ratings(validate_rating(reviews)), data_dir, "rejected_ratings")
+    save_table(cleaning.rejected_ratings(cleaning.validate_rating(reviews)), data_dir, "rejected_ratings")
     result = save_table(table, data_dir, "feature_table")
     save_table(files, data_dir, "feature_table_files")
     return result
