@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from staylens.llm.decontaminate import find_benchmark_passages
+from staylens.llm.decontaminate import benchmark_overlap, find_benchmark_passages
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -41,3 +41,13 @@ def test_empty_tables(spark, odd_documents):
     items = spark.createDataFrame([], "item_id int, text string")
     assert {r.n_hit for r in find_benchmark_passages(odd_documents, items).collect()} == {0}
     assert find_benchmark_passages(odd_documents.limit(0), items).count() == 0
+
+
+def test_overlap_of_stored_tables(spark, tmp_path):
+    docs = [(1, "before red fish swim here after"), (2, "nothing of it"), (3, None)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(7, "Red fish swim."), (8, "swim here")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = benchmark_overlap(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in found] == [
+        (1, 6, 4, 2, True), (2, 3, 0, 0, False), (3, 0, 0, 0, False)]
