@@ -25,8 +25,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Strings of unknown shape that could be identifiers: no white space, four digits or more.
-IDENTIFIER = re.compile(r"(?<!\S)[A-Za-z0-9#/._-]{5,40}(?!\S)")
+#: Strings of unknown shape that could be identifiers, up to any other sign; those that close a sentence don't belong.
+IDENTIFIER = re.compile(r"[A-Za-z0-9#/._-]{5,}")
+CLOSING, OPENING = "#/._-", "([{<\"'`“‘„«"
+SIZES, LEAST_DIGITS = range(5, 41), 4
 CONTEXT_WORDS, CONTEXT_CHARS = 2, 60
 
 FOUND = ("spans array<struct<start:int,end:int,kind:string,value:string,pattern:string>>, "
@@ -68,8 +70,17 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def identifiers(text: str):
+    """Places of strings that could be identifiers, whatever punctuation surrounds them."""
+    for m in IDENTIFIER.finditer(text):
+        value = m[0].rstrip(CLOSING)
+        if len(value) in SIZES and sum("0" <= c <= "9" for c in value) >= LEAST_DIGITS:
+            yield m.start(), m.start() + len(value)
+
+
 def _described(text: str, start: int, end: int, kind: str) -> dict:
-    before = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-CONTEXT_WORDS:]
+    """A span with the words before it; brackets and quotes that open right before it are no words."""
+    before = text[max(0, start - CONTEXT_CHARS):start].rstrip(OPENING).lower().split()[-CONTEXT_WORDS:]
     pattern = re.sub("[0-9]", "0", " ".join(before)) if len(before) == CONTEXT_WORDS else None
     return {"start": start, "end": end, "kind": kind, "value": text[start:end], "pattern": pattern}
 
@@ -80,8 +91,7 @@ def _search(batch: list[bytes]) -> list[pa.Array]:
         known = known_spans(text)
         spans.append([_described(text, *s) for s in known])
         covered = [(a, b) for a, b, _ in known]
-        others = [m.span() for m in IDENTIFIER.finditer(text) if sum("0" <= c <= "9" for c in m[0]) >= 4]
-        candidates.append([_described(text, a, b, "found") for a, b in others
+        candidates.append([_described(text, a, b, "found") for a, b in identifiers(text)
                            if not any(a < d and c < b for c, d in covered)])
     return [pa.array(spans, pa.list_(SPAN)), pa.array(candidates, pa.list_(SPAN))]
 

@@ -46,5 +46,16 @@ def test_context_gives_unknown_identifiers_away(spark):
     assert clean[10] == texts[10]
 
 
+def test_identifiers_end_at_punctuation(spark):
+    texts = [f"please call me at +1 415 555 {2000 + i} today" for i in range(9)]
+    ends = ["ext.40177, thanks", "(40177)", "ext.40177.", "ext.40177", '"40-177"; or not', "ext.40177?!"]
+    docs = spark.createDataFrame(list(enumerate(texts + [f"please call me at {e}" for e in ends])), "doc_id bigint, text string")
+    found = find_personal_data(docs, with_rows=True).where("doc_id >= 9").orderBy("doc_id")
+    rows = found.select(redacted(F.col("row.text"), F.col("spans")), F.col("spans.value")).collect()
+    assert [r[0].removeprefix("please call me at ") for r in rows] == [
+        "<found>, thanks", "(<found>)", "<found>.", "<found>", '"<found>"; or not', "<found>?!"]
+    assert [r[1] for r in rows] == [["ext.40177"], ["40177"], ["ext.40177"], ["ext.40177"], ["40-177"], ["ext.40177"]]
+
+
 def test_empty_table(spark, odd_documents):
     assert find_personal_data(odd_documents.limit(0)).count() == 0
