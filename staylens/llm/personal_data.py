@@ -99,12 +99,14 @@ def _search(batch: list[bytes]) -> list[pa.Array]:
 def good_patterns(edges: DataFrame, rounds: int = 3, least_share: float = 0.6, least_seeds: int = 3) -> DataFrame:
     """``pattern`` and ``score`` of the patterns that known data support.
 
-    ``edges`` has one row per distinct ``pattern`` and ``value``, with ``known`` 1 or 0.
+    ``edges`` has one row per distinct ``pattern`` and ``value``, with ``known`` 1 or 0.  A pattern
+    needs ``least_seeds`` values that are known or, from the second round on, believed by at least
+    ``least_share``; so patterns that precede discovered identifiers alone are reached too.
     """
     beliefs = edges.select("pattern", "value", "known", F.col("known").cast("double").alias("belief"))
     for left in reversed(range(rounds)):
         scored = (beliefs.groupBy("pattern")
-                  .agg((F.sum("belief") / (F.count("*") + 1)).alias("score"), F.sum("known").alias("seeds"))
+                  .agg((F.sum("belief") / (F.count("*") + 1)).alias("score"), F.count_if(F.col("belief") >= least_share).alias("seeds"))
                   .where((F.col("seeds") >= least_seeds) & (F.col("score") >= least_share)).drop("seeds"))
         scored = written(scored)
         if left:

@@ -2,7 +2,7 @@
 
 import re
 
-from staylens.llm.personal_data import find_personal_data, listed, passes_luhn, redacted
+from staylens.llm.personal_data import find_personal_data, good_patterns, listed, passes_luhn, redacted
 from pyspark.sql import functions as F
 
 PATTERNS = {
@@ -57,5 +57,15 @@ def test_identifiers_end_at_punctuation(spark):
     assert [r[1] for r in rows] == [["ext.40177"], ["40177"], ["ext.40177"], ["ext.40177"], ["40-177"], ["ext.40177"]]
 
 
+def test_patterns_spread_through_discovered_identifiers(spark):
+    edges = [("call me", f"+1 415 555 {2000 + i}", 1) for i in range(30)]
+    edges += [(p, f"ID-{1000 + i}", 0) for p in ("call me", "passport number") for i in range(5)]
+    edges += [("version number", f"ID-{1000 + i}", 0) for i in range(2)]
+    edges += [("order number", f"ID-{1000 + i}", 0) for i in range(20, 30)]
+    table = spark.createDataFrame(edges, "pattern string, value string, known int")
+    assert {r.pattern for r in good_patterns(table, rounds=1).collect()} == {"call me"}
+    assert {r.pattern for r in good_patterns(table).collect()} == {"call me", "passport number"}
+
+
 def test_empty_table(spark, odd_documents):
     assert find_personal_data(odd_documents.limit(0)).count() == 0
