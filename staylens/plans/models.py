@@ -146,16 +146,15 @@ def _labelled_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(labelled.drop("rating_predicted", "final_rating"), "label", training.KEY)
 
 
-def train_service_models(spark: SparkSession, data_dir: str, cfg: training.TrainConfig | None = None,
-                         which: tuple[str, ...] = training.RATING_MODELS) -> DataFrame:
-    """Trains the status model and the rating models ``which``, saves the fitted state and the split and feature
+def train_service_models(spark: SparkSession, data_dir: str, cfg: training.TrainConfig | None = None) -> DataFrame:
+    """Trains the status model and all rating models, saves the fitted state and the split and feature
     tables, records a manifest entry, and returns the leaderboard."""
     root = os.path.join(workspace(spark, "models"), data_key(data_dir))
     run = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     out = os.path.join(root, "runs", run)
     split = cut_lineage(_labelled_training_split(spark, data_dir))
     split.write.partitionBy("split").parquet(os.path.join(out, "split"))
-    bundle, scored = training.fit_service_models(split, cfg, which)
+    bundle, scored = training.fit_service_models(split, cfg)
     table = cut_lineage(training.evaluation_table(scored))
     chosen = table.where("chosen").select("model").first()
     bundle.chosen = chosen["model"] if chosen else training.RATING_MODELS[0]
@@ -176,18 +175,18 @@ def train_service_models(spark: SparkSession, data_dir: str, cfg: training.Train
 
 
 def latest_models(spark: SparkSession, data_dir: str) -> training.ServiceModels:
-    """The newest completed training run's fitted state.
+    """The fitted state of the newest completed training run that ranked all rating models.
 
-    If there is none, it trains the quickest rating model, so that scoring can start.
+    If there is none, all models are trained and ranked first.
     """
     root = os.path.join(workspace(spark, "models"), data_key(data_dir), "runs")
-    done = None
     if path_exists(spark, f"{root}/completed"):
-        done = spark.read.json(f"{root}/completed").orderBy(F.desc("run")).first()
-    if done is None:
-        train_service_models(spark, data_dir, which=training.RATING_MODELS[:1])
-        return latest_models(spark, data_dir)
-    return training.ServiceModels.load(spark, os.path.join(root, done["run"], "state"))
+        for done in spark.read.json(f"{root}/completed").orderBy(F.desc("run")).collect():
+            models = training.ServiceModels.load(spark, os.path.join(root, done["run"], "state"))
+            if set(training.RATING_MODELS) <= set(models.rating_models):
+                return models
+    train_service_models(spark, data_dir)
+    return latest_models(spark, data_dir)
 
 
 def history_index(spark: SparkSession, data_dir: str) -> DataFrame:

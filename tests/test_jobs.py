@@ -1,16 +1,17 @@
 """Jobs against hand-worked rows and brute-force versions; the tables they write for other jobs."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml import metrics
+from staylens.ml import metrics, training
 from staylens.operators import customers, occupancy, reports
 from staylens.plans import core, models, pipelines
-from staylens.session import saved_table
+from staylens.session import STATE_DIR_KEY, data_key, saved_table
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +151,20 @@ def test_feature_table_is_built_once(spark, odd):
     assert table.count() == core._merged(spark, odd).count()
     assert pipelines.build_feature_table(spark, odd).inputFiles() == table.inputFiles()
     assert table.where("season_group IS NULL OR guest_group IS NULL OR cluster_id IS NULL").count() == 0
+
+
+def test_scoring_needs_a_run_of_all_rating_models(spark, tmp_path, monkeypatch):
+    runs = f"{tmp_path}/staylens/models/{data_key('data')}/runs/completed"
+    fitted = {"1": training.RATING_MODELS[:1], "2": training.RATING_MODELS}
+
+    def record(run):
+        spark.createDataFrame([(run,)], "run string").write.mode("append").json(runs)
+
+    monkeypatch.setattr(training.ServiceModels, "load", lambda _, path: SimpleNamespace(rating_models=fitted[path.split("/")[-2]]))
+    monkeypatch.setattr(models, "train_service_models", lambda *_: record("2"))
+    spark.conf.set(STATE_DIR_KEY, str(tmp_path))
+    try:
+        record("1")
+        assert models.latest_models(spark, "data").rating_models == training.RATING_MODELS
+    finally:
+        spark.conf.unset(STATE_DIR_KEY)
