@@ -25,12 +25,16 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 LONG_RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-HEX_DIGITS = "0123456789abcdef"
+CAPITALS, LETTERS, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+BASE64 = CAPITALS + LETTERS + DIGITS + "+/"
+#: Smaller alphabets of keys; the first that has all characters of a run is taken.
+ALPHABETS = {"[0-9a-f]": DIGITS + "abcdef", "[0-9A-F]": DIGITS + "ABCDEF", "[a-z2-7]": LETTERS + "234567",
+             "[A-Z2-7]": CAPITALS + "234567", "[a-z0-9]": LETTERS + DIGITS, "[A-Z0-9]": CAPITALS + DIGITS}
+UUID = "^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 
-#: Natural logarithm of how often ordinary text uses one given lower-case letter, capital, digit or sign.
-TEXT_FREQUENCY = {"lower": -3.36, "upper": -6.25, "digit": -5.81, "sign": -5.99}
+#: Natural logarithm of how often ordinary text uses one given character of each set; the sets' complements are named.
+TEXT_FREQUENCY = {"[^aehinorst]": -2.66, "[^cdfglmpuwy]": -3.72, "[^bjkqvxz]": -5.33, "[^A-Z]": -6.25, "[^0-9]": -5.81,
+                  "[A-Za-z0-9]": -5.99}
 
 SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
@@ -52,14 +56,21 @@ def _with_spans(df: DataFrame, kind: str, pattern: str) -> DataFrame:
             .drop("found", "gap"))
 
 
-def _looks_random(run: Column, strictness: float) -> Column:
-    """Whether a run passes the three tests for the encoding it seems to use."""
-    body = F.translate(F.regexp_replace(run, "=+$", ""), "-_", "+/")
-    alphabet = (F.when(body.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_DIGITS)
-                .when(body.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64))
-    lowered = F.when(alphabet == HEX_DIGITS, F.lower(body)).otherwise(body)
-    measured = F.transform(F.array(F.struct(lowered.alias("body"), alphabet.alias("alphabet"))), lambda x: F.struct(
-        F.transform(F.split(x["body"], ""), lambda c: (F.instr(x["alphabet"], c) - 1.0) / F.length(x["alphabet"])).alias("v")))
+def _body(run: Column) -> Column:
+    """The key in a run: without padding, a name and equals sign before it, and the hyphens of a UUID."""
+    bare = F.regexp_replace(F.regexp_replace(run, "=+$", ""), "^.*=", "")
+    return F.when(bare.rlike(UUID), F.translate(bare, "-", "")).otherwise(F.translate(bare, "-_", "+/"))
+
+
+def _alphabet(body: Column) -> Column:
+    """All characters of the encoding that a key seems to use."""
+    return F.coalesce(*(F.when(body.rlike(f"^{one}+$"), F.lit(all_)) for one, all_ in ALPHABETS.items()), F.lit(BASE64))
+
+
+def _looks_random(body: Column, strictness: float) -> Column:
+    """Whether a key passes the three tests for the encoding it seems to use."""
+    measured = F.transform(F.array(F.struct(body.alias("body"), _alphabet(body).alias("alphabet"))), lambda x: F.struct(
+        F.transform(F.split(x["body"], ""), lambda c: (F.instr(x["alphabet"], c) - 0.5) / F.length(x["alphabet"])).alias("v")))
     passed = F.transform(measured, lambda m: _passes(m["v"], strictness))
     return passed[0]
 
@@ -69,7 +80,7 @@ def _total(values: Column, term) -> Column:
 
 
 def _passes(v: Column, strictness: float) -> Column:
-    """``v``: the places of the characters in the alphabet, from 0 to below 1."""
+    """``v``: the places of the characters in the alphabet, between 0 and 1."""
     n = F.greatest(F.size(v), F.lit(2)).cast("double")
     quarters = [_total(v, lambda x, q=q: F.when((x >= q / 4) & (x < (q + 1) / 4), 1.0).otherwise(0.0)) for q in range(4)]
     chi = sum(((count - n / 4) * (count - n / 4) / (n / 4) for count in quarters), F.lit(0.0))
@@ -81,16 +92,18 @@ def _passes(v: Column, strictness: float) -> Column:
     expected = 2 * high * (n - high) / n + 1
     spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
     # Uniform values have the mean 1/2 and the variance 1/12.
-    serial = _total(pairs, lambda p: (p["a"] - 0.48) * (p["b"] - 0.48)) * 12 / F.sqrt(n)
+    serial = _total(pairs, lambda p: (p["a"] - 0.5) * (p["b"] - 0.5)) * 12 / F.sqrt(n)
     return (F.size(v) >= 16) & (uneven < strictness) & (F.abs((runs - expected) / spread) < strictness) & (F.abs(serial) < strictness)
 
 
-def _weight(run: Column) -> Column:
-    """Logarithm of how much likelier a uniform choice of characters makes a run than ordinary text does."""
-    counts = {"lower": "[^a-z]", "upper": "[^A-Z]", "digit": "[^0-9]", "sign": "[A-Za-z0-9]"}
-    text = sum((F.length(F.regexp_replace(run, other, "")) * TEXT_FREQUENCY[kind] for kind, other in counts.items()), F.lit(0.0))
-    symbols = F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(run.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
-    return -F.length(run) * F.log(symbols) - text
+def _weight(body: Column) -> Column:
+    """Logarithm of how much likelier a uniform choice of characters makes a key than ordinary text does.
+
+    Without lower-case letters it is compared with text all in capitals, which has the same letters.
+    """
+    shown = F.when(body == F.upper(body), F.lower(body)).otherwise(body)
+    text = sum((F.length(F.regexp_replace(shown, other, "")) * often for other, often in TEXT_FREQUENCY.items()), F.lit(0.0))
+    return -F.length(body) * F.log(F.length(_alphabet(body))) - text
 
 
 def find_secrets(docs: DataFrame, false_share: float = 0.01, strictness: float = 3.0, id_col: str = "doc_id",
@@ -107,12 +120,14 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, strictness: float =
     found = found.withColumn("assign", F.filter("assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12))
     known = F.concat("assign", "access", "hex")
     fresh = F.filter("random", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    weighed = F.transform(fresh, lambda s: F.struct((-_weight(s["value"])).alias("order"), s.alias("span")))
+    keys = F.transform(fresh, lambda s: F.struct(s.alias("span"), _body(s["value"]).alias("body")))
+    weighed = F.transform(keys, lambda k: F.struct((-_weight(k["body"])).alias("order"), k["span"].alias("span"),
+                                                   k["body"].alias("body")))
     found = found.select("doc_id", "assign", "access", "hex", F.array_sort(weighed).alias("runs"))
     share = F.size("runs") / F.lit(false_share)
     enough = F.transform("runs", lambda r, i: F.when(-r["order"] >= F.log(share / (i + 1)), i + 1).otherwise(0))
     chosen = F.slice("runs", 1, F.coalesce(F.array_max(enough), F.lit(0)))
-    passed = F.filter(chosen, lambda r: _looks_random(r["span"]["value"], strictness))
+    passed = F.filter(chosen, lambda r: _looks_random(r["body"], strictness))
     return found.select("doc_id", "assign", "access", "hex",
                         F.when(F.size("runs") > 0, F.transform(passed, lambda r: r["span"]))
                         .otherwise(F.expr(f"cast(array() AS {SPANS})")).alias("random"))
