@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -38,52 +38,73 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+class Places(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
+
+
 class ChunkEncoder:
-    """Encodes texts to token ids; remembers the ids of up to ``most_chunks`` chunks."""
+    """Encodes texts to token ids, and remembers the ids of chunks.
+
+    What it remembers between calls stays below about ``most_bytes``; beyond that it forgets all.
+    Texts with a chunk of over ``longest`` characters, such as those without spaces, leave nothing.
+    """
 
-    def __init__(self, path: str, most_chunks: int = 1_000_000):
+    def __init__(self, path: str, most_bytes: int = 96 << 20, longest: int = 1000):
         self.full = Tokenizer.from_file(path)
         self.full.encode_special_tokens = True  # their names in a text are ordinary text
         self.merges = Tokenizer(self.full.model)
         self.merges.pre_tokenizer = WhitespaceSplit()
         self.newline = self.merges.token_to_id(NEWLINE)
-        self.most_chunks = most_chunks
+        self.most_bytes, self.longest = most_bytes, longest
         #: The smallest type that holds every id, for storage.
         self.id_type = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place = Places()
+        self.text_bytes = 0
         self.ids = np.zeros(0, dtype=np.int32)
         self.begin = np.zeros(0, dtype=np.int64)  # chunk i is ids[begin[i]:begin[i] + length[i]]
         self.length = np.zeros(0, dtype=np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.full.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _plain_ids(self, chunks: list[str]) -> np.ndarray:
-        """Ids of a space and each chunk, a newline after each; pieces are given split by spaces."""
-        named = "\n".join([*chunks, ""]).encode().decode("latin-1").translate(BYTE_NAMES)
-        pieces = CLOSING.sub(r" \1", SPACE + named.replace(NEWLINE, f" {NEWLINE} {SPACE}")[:-1])
-        return np.array(self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, dtype=np.int32)
+    def remembered_bytes(self) -> int:
+        """Memory of all remembered chunks, about: their text, its entry in the table, and their ids."""
+        return self.text_bytes + 160 * len(self.place) + 4 * len(self.ids)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, and their count by text."""
+        found = [e.ids for e in self.full.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(found), dtype=np.int32),
+                np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+
+    def _plain_ids(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode``, of a space and each chunk; the chunks' pieces are given split by spaces."""
+        if not chunks:
+            return self._encode([])
+        named = "\n".join([*chunks, ""])
+        if not named.isascii():
+            named = named.encode().decode("latin-1").translate(BYTE_NAMES)
+        pieces = CLOSING.sub(r" \1", SPACE + named.replace("\n", NEWLINE).replace(NEWLINE, f" {NEWLINE} {SPACE}")[:-1])
+        ids = np.array(self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, dtype=np.int32)
+        ends = ids == self.newline
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def _learn(self, chunks: list[str]) -> None:
-        """Stores the ids of chunks that are new; each stands for a space and the chunk."""
-        plain = [c for c in chunks if PLAIN.fullmatch(c)]
-        other = list(set(chunks).difference(plain))
-        ids = self._plain_ids(plain) if plain else self.ids[:0]
-        stops = np.flatnonzero(ids == self.newline)
-        starts = np.concatenate([[0], stops[:-1] + 1]) if plain else stops
-        rest = self._encode([" " + c for c in other])
-        rest_length = np.array([len(r) for r in rest], dtype=np.int64)
-        rest_ids = np.fromiter(chain.from_iterable(rest), dtype=np.int32)
-        base = len(self.ids)
-        self.place.update(zip(chain(plain, other), range(len(self.place), len(self.place) + len(chunks)),
-                              strict=True))
-        self.begin = np.concatenate([self.begin, base + starts,
-                                     base + len(ids) + np.cumsum(rest_length) - rest_length])
-        self.length = np.concatenate([self.length, stops - starts, rest_length])
-        self.ids = np.concatenate([self.ids, ids, rest_ids])
+        """Stores the ids of chunks that are new, in their order; each stands for a space and the chunk."""
+        plain = np.fromiter(map(bool, map(PLAIN.fullmatch, chunks)), dtype=bool, count=len(chunks))
+        ids, counts = self._plain_ids([*compress(chunks, plain)])
+        other_ids, other_counts = self._encode([" " + c for c in compress(chunks, ~plain)])
+        length = np.empty(len(chunks), dtype=np.int64)
+        begin = np.empty_like(length)
+        length[plain], length[~plain] = counts, other_counts
+        begin[plain] = len(self.ids) + np.cumsum(counts) - counts
+        begin[~plain] = len(self.ids) + len(ids) + np.cumsum(other_counts) - other_counts
+        self.begin, self.length = np.concatenate([self.begin, begin]), np.concatenate([self.length, length])
+        self.ids = np.concatenate([self.ids, ids, other_ids])
 
     def encode(self, texts: list[bytes], end: int = END_OF_DOCUMENT) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, ``end`` after each text, and their count by text."""
@@ -92,19 +113,17 @@ class ChunkEncoder:
             parts = CUT.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
             firsts.append(parts[0])
             rest.append(parts[1:])
-        new = list(set().union(*rest).difference(self.place))
-        if len(self.place) + len(new) > self.most_chunks:
-            self._forget()
-            new = list(set().union(*rest))
+        known, first_id = len(self.place), len(self.ids)
+        sizes = np.fromiter(map(len, rest), dtype=np.int64, count=len(rest))
+        chunks = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rest)), dtype=np.int64, count=int(sizes.sum()))
+        del rest
+        new = [*islice(self.place, known, None)]
         if new:
             self._learn(new)
-        sizes = np.array([len(r) for r in rest], dtype=np.int64)
-        chunks = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rest)), dtype=np.int64)
         begin, length = self.begin[chunks], self.length[chunks]
         # Heads and end ids are stored behind the known ids, so that one gather makes the result.
-        heads = self._encode(firsts)
-        head_length = np.array([len(h) for h in heads], dtype=np.int64)
-        extra = np.fromiter((i for h in heads for i in (*h, end)), dtype=np.int32)
+        heads, head_length = self._encode(firsts)
+        extra = np.insert(heads, np.cumsum(head_length), end)
         last = np.cumsum(sizes)
         extra_at = np.cumsum(head_length + 1) - head_length - 1 + len(self.ids)
         order = np.column_stack([last - sizes, last]).ravel()
@@ -112,7 +131,20 @@ class ChunkEncoder:
         all_length = np.insert(length, order, np.column_stack([head_length, np.ones_like(head_length)]).ravel())
         counts = np.add.reduceat(all_length, np.cumsum(sizes + 2) - sizes - 2) if len(texts) else sizes
         shift = np.repeat(all_begin - (np.cumsum(all_length) - all_length), all_length)
-        return np.concatenate([self.ids, extra])[shift + np.arange(len(shift))], counts
+        ids = np.concatenate([self.ids, extra])[shift + np.arange(len(shift))]
+        self.text_bytes += 2 * sum(map(len, new))
+        if self.remembered_bytes() > self.most_bytes:
+            self._forget()
+        elif new and len(max(new, key=len)) > self.longest:
+            self._forget_since(known, first_id)
+        return ids, counts
+
+    def _forget_since(self, known: int, first_id: int) -> None:
+        for chunk in [*islice(self.place, known, None)]:
+            self.text_bytes -= 2 * len(chunk)
+            del self.place[chunk]
+        self.begin, self.length = self.begin[:known].copy(), self.length[:known].copy()
+        self.ids = self.ids[:first_id].copy()
 
 
 @lru_cache(maxsize=1)

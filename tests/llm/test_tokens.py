@@ -23,13 +23,27 @@ def test_chunks_are_encoded_as_the_library_encodes_whole_texts(encode):
     rng = random.Random(1)
     texts = ["".join(rng.choice(" \n\taé1'.,s 日\x85") for _ in range(rng.randrange(30))) for _ in range(3000)]
     texts += ["don't 'll", "<|endoftext|> a", "a  b   c", "ÿ×÷ñ a\r\n b", "emoji 👩‍👩‍👧 zz", "a\x00 b \x00"]
-    tokens = ChunkEncoder(vocabulary_path(), most_chunks=500)
+    tokens = ChunkEncoder(vocabulary_path(), most_bytes=80_000)
     for start in range(0, len(texts), 200):
         part = texts[start:start + 200]
         ids, counts = tokens.encode([t.encode() for t in part])
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in part]
 
 
+def test_texts_without_spaces_are_not_remembered():
+    rng = random.Random(2)
+    tokens = ChunkEncoder(vocabulary_path())
+    for i in range(40):
+        long_text = "".join(rng.choice("水火木金土日月山川") for _ in range(20_000))
+        ids, counts = tokens.encode([f"word{i} {long_text}".encode(), b"plain words"])
+        assert len(ids) == counts.sum()
+        assert tokens.remembered_bytes() < 10_000
+    tokens = ChunkEncoder(vocabulary_path(), most_bytes=1 << 20)
+    for i in range(20):
+        tokens.encode([" ".join(f"w{i}x{k}" for k in range(3_000)).encode()])
+        assert tokens.remembered_bytes() <= 1 << 20
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4"))
 
