@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -26,38 +27,20 @@ from staylens.session import written
 PIECES_FILE = "piece_bpe_32k.model"
 #: Bits of the second tokenizer's ids in a pair.
 ID_BITS = 20
+#: Distinct id pairs, of some 40 bytes each, up to which their counts go to every executor; more are joined by a shuffle.
+BROADCAST_PAIRS = 4_000_000
 ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
            "pairs array<bigint>, times array<int>")
 
 
-def align_window(a_ids: list[int], b_ids: list[int], a_size: np.ndarray, b_size: np.ndarray) -> tuple[str, list[int]]:
-    """The groups of a window as text, and its linked id pairs.  Both sides cover the same bytes.
-
-    A group ends where tokens of both sides end; tokens are linked where their bytes overlap.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    a_end, b_end = a_size[a_ids[0]], b_size[b_ids[0]]
-    while True:
-        links.append(a_ids[i] << ID_BITS | b_ids[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a_ids[first_i:i]))}|{','.join(map(str, b_ids[first_j:j]))}")
-            first_i, first_j = i, j
-            if i == len(a_ids):
-                return ";".join(groups), links
-        if step_a:
-            a_end += a_size[a_ids[i]]
-        if step_b:
-            b_end += b_size[b_ids[j]]
-
-
 class Windows:
-    """Numbers windows by their id sequences and keeps their alignments, up to ``most`` of them."""
+    """Numbers windows by their id sequences and keeps their alignments, up to about ``most`` of them."""
 
     def __init__(self, a_size: np.ndarray, b_size: np.ndarray, most: int = 300_000):
-        self.a_size, self.b_size, self.most = a_size.tolist(), b_size.tolist(), most
+        self.a_size, self.b_size, self.most = a_size, b_size, most
+        # Each id as text, first with a comma, then with the sign that closes its side of a group.
+        self.a_names = np.array([f"{i}{sign}" for sign in ",|" for i in range(len(a_size))], dtype=object)
+        self.b_names = np.array([f"{i}{sign}" for sign in ",;" for i in range(len(b_size))], dtype=object)
         self.clear()
 
     def clear(self) -> None:
@@ -65,24 +48,43 @@ class Windows:
         self.groups: list[str] = []
         self.n_groups = self.begin = self.n_links = self.links = np.zeros(0, dtype=np.int64)
 
-    def look_up(self, keys) -> np.ndarray:
-        """Numbers of the windows whose ids ``keys`` holds as pairs of 32-bit sequences."""
+    def look_up(self, keys: Iterator[tuple[bytes, bytes]]) -> np.ndarray:
+        """Numbers of windows; each key holds the 32-bit ids of both sides, which cover the same bytes."""
         if len(self.numbers) > self.most:
             self.clear()
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, keys), dtype=np.int64)
-        new = [align_window(*(np.frombuffer(ids, dtype=np.int32).tolist() for ids in key), self.a_size, self.b_size)
-               for key in islice(self.numbers, known, None)]
+        new = [*islice(self.numbers, known, None)]
         if new:
-            texts, links = zip(*new, strict=True)
-            counts = np.array([*map(len, links)])
-            self.groups += texts
-            self.n_groups = np.append(self.n_groups, [text.count("|") for text in texts])
-            self.begin = np.append(self.begin, len(self.links) + np.cumsum(counts) - counts)
-            self.n_links = np.append(self.n_links, counts)
-            self.links = np.append(self.links, np.concatenate([np.array(found_links) for found_links in links]))
+            self._align(*zip(*new, strict=True))
         return found
 
+    def _align(self, a_keys: tuple[bytes, ...], b_keys: tuple[bytes, ...]) -> None:
+        """Aligns new windows, laid end to end.  A group ends where tokens of both sides end."""
+        a, b = (np.frombuffer(b"".join(keys), dtype=np.int32).astype(np.int64) for keys in (a_keys, b_keys))
+        a_stop, b_stop = (np.cumsum([len(k) // 4 for k in keys]) for keys in (a_keys, b_keys))
+        a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
+        # Between two ends that follow one another, exactly one token of each side overlap.
+        ends = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        links = a[np.searchsorted(a_end, ends)] << ID_BITS | b[np.searchsorted(b_end, ends)]
+        link_stop = np.searchsorted(ends, a_end[a_stop - 1]) + 1
+        group_stop = np.cumsum(a_last)[a_stop - 1]
+        # The text of a group is its a ids, then its b ids.
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
+        names = np.empty(len(a) + len(b), dtype=object)
+        names[np.arange(len(a)) + b_until[np.cumsum(a_last) - a_last]] = self.a_names[a + a_last * len(self.a_size)]
+        names[np.arange(len(b)) + a_until[np.cumsum(b_last) - b_last]] = self.b_names[b + b_last * len(self.b_size)]
+        names = names.tolist()
+        text = "".join(names)
+        cuts = np.cumsum([*map(len, names)])[a_stop + b_stop - 1].tolist()
+        self.groups += [text[i:j] for i, j in zip([0, *cuts], cuts)]
+        self.n_groups = np.append(self.n_groups, np.diff(group_stop, prepend=0))
+        self.begin = np.append(self.begin, len(self.links) + np.append(0, link_stop[:-1]))
+        self.n_links = np.append(self.n_links, np.diff(link_stop, prepend=0))
+        self.links = np.append(self.links, links)
+
 
 class Aligner:
     """Both tokenizers, the bytes of their tokens, and the windows seen so far."""
@@ -124,14 +126,14 @@ class Aligner:
             np.add.at(n_links, text_of, w.n_links[found])
             numbers = found.tolist()
             for i, begin, end in zip(kept.tolist(), (ends - per_text).tolist(), ends.tolist(), strict=True):
-                digests[i] = hashlib.sha256(";".join(map(w.groups.__getitem__, numbers[begin:end])).encode()).hexdigest()
+                digests[i] = hashlib.sha256("".join(map(w.groups.__getitem__, numbers[begin:end]))[:-1].encode()).hexdigest()
             lengths = w.n_links[found]
             at = np.repeat(w.begin[found] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            order = np.lexsort([links := w.links[at], owner := np.repeat(text_of, lengths)])
-            links, owner = links[order], owner[order]
-            first = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1])))
-            pairs, times = links[first], np.diff(np.append(first, len(links))).astype(np.int32)
-            distinct = np.bincount(owner[first], minlength=len(texts))
+            linked = np.repeat(text_of, lengths) << 2 * ID_BITS | w.links[at]
+            linked.sort()
+            first = np.flatnonzero(np.diff(linked, prepend=-1))
+            pairs, times = linked[first] & ((1 << 2 * ID_BITS) - 1), np.diff(np.append(first, len(linked))).astype(np.int32)
+            distinct = np.bincount(linked[first] >> 2 * ID_BITS, minlength=len(texts))
         return [*map(pa.array, counts), pa.array(digests), ragged(pairs, distinct), ragged(times, distinct)]
 
     def _windows(self, a: np.ndarray, b: np.ndarray, a_text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +171,10 @@ def align_tokenizers(docs: DataFrame, vocabulary: str | None = None, pieces: str
     links = aligned.select("place", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
         "place", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
     same_a = Window.partitionBy(F.shiftright("pair", ID_BITS))
-    # Distinct pairs are few beside documents; Spark broadcasts them while their table is small.
     known = written(links.groupBy("pair").agg(F.count(F.lit(1)).alias("documents"))
                     .withColumn("best", F.col("documents") == F.max("documents").over(same_a)))
+    if known.count() <= BROADCAST_PAIRS:
+        known = F.broadcast(known)
     sums = links.join(known, "pair").groupBy("place").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("documents")).alias("count_sum"))
