@@ -105,7 +105,7 @@ def _single_model(spark: SparkSession, data_dir: str, name: str, with_status: bo
     m = metrics.split_metrics(scored.where(F.col("target") == target))
     root = os.path.join(workspace(spark, "models"), data_key(data_dir), "single", uuid.uuid4().hex)
     if name:
-        bundle.rating_models[name].write().save(os.path.join(root, "model"))
+        training.save_model(spark, bundle.rating_models[name], os.path.join(root, "model"))
     else:
         bundle.status_model.write().save(os.path.join(root, "model"))
     return m.select("split", "rows", "weighted_f1", "weighted_auc")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.ml import metrics, training
+from staylens.ml.one_vs_rest import BoostedTrees
 from staylens.operators import customers, occupancy, reports
 from staylens.plans import core, models, pipelines
 from staylens.session import STATE_DIR_KEY, data_key, saved_table
@@ -170,16 +171,14 @@ def test_scoring_needs_a_run_of_all_rating_models(spark, tmp_path, monkeypatch):
         spark.conf.unset(STATE_DIR_KEY)
 
 
-def test_boosted_trees_get_all_hashed_words_of_the_train_rows(spark, odd):
+def test_all_rating_models_get_the_hashed_words(spark, odd):
     split = models._observed_split(spark, odd)
-    cfg = training.TrainConfig(topics=2, boost_rounds=1, boost_depth=1)
-    bundle, scored = training.fit_service_models(split, cfg, which=("LightGBM",), with_status=False)
-    rows = bundle.featurize(training.with_client_features(split, bundle.stats)).where("split = 'train'") \
-        .select("text_tfidf", "rating_x", "rating_dense_x").collect()
-    seen = [dict(zip(r.text_tfidf.indices.tolist(), r.text_tfidf.values.tolist())) for r in rows]
-    varying = [b for b in set().union(*seen) if len({s.get(b, 0.0) for s in seen}) > 1]
-    others = rows[0].rating_x.size - rows[0].text_tfidf.size
-    assert len(varying) > 0
-    assert rows[0].rating_dense_x.size == len(varying) + others
-    assert bundle.rating_models["LightGBM"].models[0].numFeatures == len(varying) + others
-    assert scored.count() == split.where("split != 'train'").count()
+    cfg = training.TrainConfig(topics=2, boosted=BoostedTrees(rounds=2))
+    bundle, scored = training.fit_service_models(split, cfg, which=("LightGBM", "Linear SVC"), with_status=False)
+    row = bundle.featurize(training.with_client_features(split, bundle.stats)).select("text_tfidf", "rating_x").first()
+    for name in ("LightGBM", "Linear SVC"):
+        assert bundle.rating_models[name].features_col == "rating_x"
+    weights = bundle.rating_models["Linear SVC"].states[0]["weights"]
+    assert len(weights) == row.rating_x.size + 1 > row.text_tfidf.size
+    assert np.abs(weights[:row.text_tfidf.size]).max() > 0
+    assert scored.count() == 2 * split.where("split != 'train'").count()
