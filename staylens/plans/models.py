@@ -108,6 +108,8 @@ def _single_model(spark: SparkSession, data_dir: str, name: str, with_status: bo
         training.save_model(spark, bundle.rating_models[name], os.path.join(root, "model"))
     else:
         bundle.status_model.write().save(os.path.join(root, "model"))
+        classes = presets.LABEL_CODES["reservation_status"][:bundle.status_model.numClasses]
+        spark.createDataFrame([*enumerate(classes)], "class int, status string").coalesce(1).write.json(os.path.join(root, "classes"))
     return m.select("split", "rows", "weighted_f1", "weighted_auc")
 
 
@@ -136,14 +138,17 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows labelled with final_rating (observed, else imputed from text)."""
-    merged = ingest.training_rows(spark, data_dir)
-    rows = training.base_rows(merged)
-    rated = rows.where(F.col("rating").isNotNull()).select("comment", "rating")
-    text_model = fit_text_rating_model(rated)
-    labelled = impute_ratings(rows, text_model).withColumn("label", F.col("final_rating"))
-    labelled = labelled.withColumn("observed", F.col("rating").isNotNull())
-    return stratified_split(labelled.drop("rating_predicted", "final_rating"), "label", training.KEY)
+    """Training rows labelled with final_rating (observed, else imputed from text), split within each label.
+
+    The text model learns from the observed ratings of the train rows alone.
+    """
+    rows = cut_lineage(training.base_rows(ingest.training_rows(spark, data_dir)))
+    observed = F.col("rating").isNotNull()
+    rated = cut_lineage(stratified_split(rows.where(observed).withColumn("label", F.col("rating")), "label", training.KEY))
+    text_model = fit_text_rating_model(rated.where("split = 'train'").select("comment", "rating"))
+    imputed = impute_ratings(rows.where(~observed), text_model).withColumn("label", F.col("final_rating"))
+    imputed = stratified_split(imputed.drop("rating_predicted", "final_rating"), "label", training.KEY)
+    return rated.unionByName(imputed).withColumn("observed", observed)
 
 
 def train_service_models(spark: SparkSession, data_dir: str, cfg: training.TrainConfig | None = None) -> DataFrame:
@@ -226,7 +231,33 @@ def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame,
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_requests(spark, data_dir, read_table(spark, data_dir, "score_requests"))
+    """Also writes the result as ``scored_requests``, one row per request id."""
+    return save_table(score_requests(spark, data_dir, read_table(spark, data_dir, "score_requests")), data_dir, "scored_requests")
+
+
+def score_bookings(merged: DataFrame, models: training.ServiceModels) -> DataFrame:
+    """Scores merged booking rows with saved models, whatever is known of their outcome.
+
+    The rating is the most probable one, and the status percentages are the status model's own: the
+    rules for scoring requests, which cap ratings and let a known status decide, don't apply.
+    """
+    featured = models.featurize(training.with_client_features(training.base_rows(merged), models.stats))
+    rated = training.probabilities(models.rating_models[models.chosen], featured).select(
+        *training.KEY, "status_x", F.col("probs").alias("rating_probs"))
+    both = training.probabilities(models.status_model, rated)
+    rating = metrics.argmax(F.col("rating_probs"))
+    sla = rules.sla_risk(F.array(*map(F.lit, presets.RATING_CLASSES)), F.col("rating_probs"))
+    classes = F.slice(F.array(*map(F.lit, presets.LABEL_CODES["reservation_status"])), F.lit(1), F.size("probs"))
+    shares = rules.status_percentages_expr(F.lit("unknown"), F.lit(0.0), classes, F.col("probs"))
+    names = ("prob_canceled", "prob_check_out", "prob_no_show")
+    return both.select(*training.KEY, rating.alias("pred_rating"), *(c.alias(n) for c, n in zip(shares, names, strict=True)),
+                       sla.alias("sla_risk_score"), rules.customer_risk(rating, sla).alias("risk_score"))
+
+
+def score_booking_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every exported booking with the saved models, and writes the result as ``scored_bookings``."""
+    return save_table(score_bookings(ingest.ingest_sources(spark, data_dir), latest_models(spark, data_dir)),
+                      data_dir, "scored_bookings")
 
 
 # -- evaluation over fixed scores -----------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from staylens import presets
 from staylens.ml.text import TopicModel
-from staylens.operators import cleaning, clusters
+from staylens.operators import cleaning, clusters, complaints
 from staylens.operators.feature_table import feature_table
 from staylens.plans.models import history_index, latest_models, score_requests
 from staylens.session import data_key, path_exists, save_table, saved_table, workspace, written
@@ -34,12 +34,12 @@ def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the exported booking versions into the stored state and returns it."""
     state = _state(spark, "booking_state", data_dir)
-    versions = manifest.booking_versions(_bookings(spark, data_dir),
-                                         read_table(spark, data_dir, "source_files"))
+    versions = manifest.booking_versions(_bookings(spark, data_dir))
     new = manifest.merge_versions(versions).join(_stored_keys(spark, state), ["booking_id", "version_hash"], "left_anti")
     new.write.mode("append").parquet(os.path.join(state, "versions"))
     return manifest.booking_state(spark.read.parquet(os.path.join(state, "versions"))
-                                  .dropDuplicates(["booking_id", "version_hash"]))
+                                  .dropDuplicates(["booking_id", "version_hash"]),
+                                  read_table(spark, data_dir, "source_files"))
 
 
 def _stored_keys(spark: SparkSession, state: str) -> DataFrame:
@@ -88,6 +88,11 @@ def cluster_comments(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
     return clusters.cluster_comments(_reviews(spark, data_dir), _embeddings(spark, data_dir), top)
 
 
+def similar_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each complaint, the five others closest in meaning, and how many reviews made them."""
+    return complaints.similar_complaints(complaints.complaint_vectors(_reviews(spark, data_dir), _embeddings(spark, data_dir)))
+
+
 def assign_comment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigns every distinct comment and appends the new assignments to the
     job's assignment table (seeded from comment_clusters on the first run).

@@ -2,8 +2,8 @@
 
 Layout below a state folder (all written by this job, never deleted):
 
-* ``runs/<run>/files/source_db=<file>/`` -- per-file merged rows (repeats
-  removed within the file) of the files a run re-read;
+* ``runs/<run>/files/file=<digest of the file's name>/`` -- per-file merged rows (repeats
+  removed within the file) of the files a run re-read; any name is allowed;
 * ``manifest/run=<run>/`` -- one record per completed run: every present file,
   its mtime, and the run whose folder holds its rows.
 
@@ -18,6 +18,7 @@ row of another file that used to be its repeat.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -68,7 +69,7 @@ def refresh(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
     if to_read:
         files = listed.where(F.col("db_file").isin(to_read))
         rows = _per_file_rows(files, tables.bookings(spark, data_dir), tables.reviews(spark, data_dir))
-        rows.write.partitionBy("source_db").parquet(os.path.join(state, "runs", run, "files"))
+        rows.withColumn("file", F.sha1("source_db")).write.partitionBy("file").parquet(os.path.join(state, "runs", run, "files"))
     record = plan.select("db_file", "mtime",
                          F.when(F.col("reread"), F.lit(run)).otherwise(F.col("data_run")).alias("data_run"),
                          F.lit(run).alias("run"), F.current_timestamp().alias("completed_at"))
@@ -88,17 +89,12 @@ def read_merged(spark: SparkSession, state: str) -> DataFrame:
     by_run: dict[str, list[str]] = {}
     for p in parts:
         by_run.setdefault(p["data_run"], []).append(p["db_file"])
-    frames = []
+    merged = spark.createDataFrame([], _merged_schema())
     for data_run, files in by_run.items():
-        base = os.path.join(state, "runs", data_run, "files")
-        # A file without rows has no folder; partition pruning reads only the folders listed.
-        if any(path_exists(spark, f"{base}/source_db={name}") for name in files):
-            frames.append(spark.read.parquet(base).where(F.col("source_db").isin(files)))
-    if not frames:
-        return spark.createDataFrame([], _merged_schema())
-    merged = frames[0]
-    for f in frames[1:]:
-        merged = merged.unionByName(f)
+        # A file without rows has no folder; partition pruning reads only the folders of these files.
+        rows = spark.read.schema(f"{_merged_schema()}, file string").parquet(os.path.join(state, "runs", data_run, "files"))
+        digests = [hashlib.sha1(name.encode()).hexdigest() for name in files]
+        merged = merged.unionByName(rows.where(F.col("file").isin(digests)).drop("file"))
     return ingest.drop_repeats(merged.select(*presets.MERGED_COLUMNS))
 
 

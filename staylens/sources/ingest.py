@@ -134,8 +134,9 @@ def merge_sources(source_files: DataFrame, bookings: DataFrame, reviews: DataFra
 
 
 def catalog_issues(source_files: DataFrame) -> DataFrame:
-    """Listed tables that cannot be merged (reported, not fatal)."""
-    return table_catalog(source_files).where(F.col("issue").isNotNull())
+    """Files without tables and listed tables without the join key, also lone ones (reported, not fatal)."""
+    issue = F.when(F.col("has_join_key") == F.lit(False), "missing join key").otherwise(F.col("issue"))
+    return table_catalog(source_files).withColumn("issue", issue).where(F.col("issue").isNotNull())
 
 
 def ingest_sources(spark: SparkSession, data_dir: str, folders=None) -> DataFrame:

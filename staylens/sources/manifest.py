@@ -41,15 +41,13 @@ def source_changes(source_files: DataFrame, manifest_history: DataFrame) -> Data
                           "last_run_id", F.coalesce("_latest", F.lit(False)).alias("is_latest"))
 
 
-def booking_versions(bookings: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Distinct booking rows with their file's time; a row hash identifies a version."""
-    files = source_files.select(F.col("db_file").alias("source_db"), F.col("mtime").alias("file_mtime"))
+def booking_versions(bookings: DataFrame) -> DataFrame:
+    """Distinct booking rows; a row hash identifies a version."""
     distinct = bookings.dropDuplicates()
     # The hash skips nulls, so their places are hashed too.
     row_hash = F.xxhash64(*distinct.columns, *[F.col(c).isNull() for c in distinct.columns])
-    return (distinct.join(files, "source_db", "left")
-            .select("booking_id", row_hash.alias("version_hash"), "file_mtime", "source_db",
-                    "reservation_status", "is_canceled", "client_email"))
+    return distinct.select("booking_id", row_hash.alias("version_hash"), "source_db",
+                           "reservation_status", "is_canceled", "client_email")
 
 
 def merge_versions(*version_sets: DataFrame) -> DataFrame:
@@ -60,10 +58,13 @@ def merge_versions(*version_sets: DataFrame) -> DataFrame:
     return out.dropDuplicates(["booking_id", "version_hash"])
 
 
-def booking_state(versions: DataFrame) -> DataFrame:
+def booking_state(versions: DataFrame, source_files: DataFrame) -> DataFrame:
     """One row per booking: the version of the newest file (then greatest file
-    name, status, cancel flag, email; nulls lowest) and the version count."""
-    agg = versions.groupBy("booking_id").agg(
+    name, status, cancel flag, email; nulls lowest) and the version count.
+
+    File times are those of ``source_files`` now, so a file that is exported again moves its versions."""
+    files = source_files.select(F.col("db_file").alias("source_db"), F.col("mtime").alias("file_mtime"))
+    agg = versions.join(files, "source_db", "left").groupBy("booking_id").agg(
         F.max(F.struct("file_mtime", "source_db", "reservation_status", "is_canceled",
                        "client_email")).alias("_v"),
         F.count(F.lit(1)).alias("versions"))
