@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 
@@ -48,21 +48,26 @@ class Windows:
         self.groups: list[str] = []
         self.n_groups = self.begin = self.n_links = self.links = np.zeros(0, dtype=np.int64)
 
-    def look_up(self, keys: Iterator[tuple[bytes, bytes]]) -> np.ndarray:
-        """Numbers of windows; each key holds the 32-bit ids of both sides, which cover the same bytes."""
+    def look_up(self, keys: Iterable[bytes]) -> np.ndarray:
+        """Numbers of windows; a key holds 32-bit ids: those of one side, -1, and those of the other."""
         if len(self.numbers) > self.most:
             self.clear()
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, keys), dtype=np.int64)
         new = [*islice(self.numbers, known, None)]
         if new:
-            self._align(*zip(*new, strict=True))
+            self._align(np.frombuffer(b"".join(new), dtype=np.int32).astype(np.int64), np.cumsum([*map(len, new)]) // 4)
         return found
 
-    def _align(self, a_keys: tuple[bytes, ...], b_keys: tuple[bytes, ...]) -> None:
+    def _align(self, ids: np.ndarray, stop: np.ndarray) -> None:
         """Aligns new windows, laid end to end.  A group ends where tokens of both sides end."""
-        a, b = (np.frombuffer(b"".join(keys), dtype=np.int32).astype(np.int64) for keys in (a_keys, b_keys))
-        a_stop, b_stop = (np.cumsum([len(k) // 4 for k in keys]) for keys in (a_keys, b_keys))
+        middle = np.flatnonzero(ids < 0)
+        begin = np.append(0, stop[:-1])
+        turns = np.zeros(len(ids) + 1, dtype=np.int8)
+        turns[begin], turns[middle] = 1, -1
+        on_a = np.cumsum(turns[:-1]).astype(bool)
+        a, b = ids[on_a], ids[~on_a & (ids >= 0)]
+        a_stop, b_stop = np.cumsum(middle - begin), np.cumsum(stop - middle - 1)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         a_last, b_last = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
         # Between two ends that follow one another, exactly one token of each side overlap.
@@ -140,11 +145,16 @@ class Aligner:
         """Window numbers of texts that follow one another, and how many windows there are up to each text's end."""
         _, i, j = np.intersect1d(np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b]), assume_unique=True, return_indices=True)
         spaced = np.append(self.a_spaced[a[i[:-1] + 1]] & self.b_spaced[b[j[:-1] + 1]], True)
-        i, j = 4 * (i[spaced] + 1), 4 * (j[spaced] + 1)  # each text begins with a space, so its end is a cut too
-        a_bytes, b_bytes = a.tobytes(), b.tobytes()
-        i_list, j_list = [0, *i.tolist()], [0, *j.tolist()]
-        keys = ((a_bytes[p:q], b_bytes[r:s]) for p, q, r, s in zip(i_list, i_list[1:], j_list, j_list[1:]))
-        return self.windows.look_up(keys), np.searchsorted(i, 4 * a_text_ends) + 1
+        a_stop, b_stop = i[spaced] + 1, j[spaced] + 1  # each text begins with a space, so its end is a cut too
+        # Both sides of a window side by side, so that one slice is its key.
+        turn = np.arange(len(a_stop))
+        a_before, b_before = np.append(0, a_stop[:-1]), np.append(0, b_stop[:-1])
+        both = np.full(len(a) + len(b) + len(turn), -1, dtype=np.int32)
+        both[np.arange(len(a)) + np.repeat(b_before + turn, a_stop - a_before)] = a
+        both[np.arange(len(b)) + np.repeat(a_stop + turn + 1, b_stop - b_before)] = b
+        stops = (4 * (a_stop + b_stop + turn + 1)).tolist()
+        keys = map(both.tobytes().__getitem__, map(slice, [0, *stops], stops))
+        return self.windows.look_up(keys), np.searchsorted(a_stop, a_text_ends) + 1
 
 
 @lru_cache(maxsize=1)
