@@ -30,6 +30,7 @@ CLOSING = re.compile("([.,;:!?&*%$#|]+)")
 #: Byte-level vocabularies write the bytes that don't print as characters from 256 on.
 UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
+BYTE_CODES = np.array([BYTE_NAMES.get(b, b) for b in range(256)], dtype="<u4")
 SPACE, NEWLINE = (chr(BYTE_NAMES[b]) for b in b" \n")
 
 
@@ -85,10 +86,8 @@ class ChunkEncoder:
         """Like ``_encode``, of a space and each chunk; the chunks' pieces are given split by spaces."""
         if not chunks:
             return self._encode([])
-        named = "\n".join([*chunks, ""])
-        if not named.isascii():
-            named = named.encode().decode("latin-1").translate(BYTE_NAMES)
-        pieces = CLOSING.sub(r" \1", SPACE + named.replace("\n", NEWLINE).replace(NEWLINE, f" {NEWLINE} {SPACE}")[:-1])
+        named = BYTE_CODES[np.frombuffer("\n".join([*chunks, ""]).encode(), dtype=np.uint8)].tobytes().decode("utf-32-le")
+        pieces = CLOSING.sub(r" \1", SPACE + named.replace(NEWLINE, f" {NEWLINE} {SPACE}")[:-1])
         ids = np.array(self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, dtype=np.int32)
         ends = ids == self.newline
         return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
