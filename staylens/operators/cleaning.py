@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from staylens import presets
 from staylens.functions import labels as L
-from staylens.functions.numeric import parse_number, round_half_up
+from staylens.functions.numeric import clip, parse_number, round_half_up
 from staylens.functions.text import norm_text, utrim
 
 CANONICAL_COLUMNS = ["hotel", "meal", "market_segment", "distribution_channel", "deposit_type",
@@ -142,3 +142,19 @@ def fill_constant(merged: DataFrame, columns=presets.CONSTANT_FILL_COLUMNS,
     """True nulls of the given columns become a fixed text."""
     return merged.select("source_db", "booking_id", "review_id",
                          *[F.coalesce(F.col(c), F.lit(value)).alias(c) for c in columns])
+
+
+def exact_median(rows: DataFrame, column: str) -> float:
+    """The middle value, or the mean of the two middle ones; 0 without values.  Nulls don't count.
+
+    Equal values are counted first, so only distinct ones meet in one aggregate.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    return counts.agg(F.percentile(column, F.lit(0.5), F.col("count"))).first()[0] or 0.0
+
+
+def fill_median_clip(requests: DataFrame, median: float) -> DataFrame:
+    """``client_bad_rate`` of each request as a number from 0 to 1; missing and unparsable ones become ``median``."""
+    rate = parse_number(F.col("client_bad_rate"), absolute=False)
+    return requests.dropDuplicates(["request_id"]).select(
+        "request_id", clip(F.coalesce(rate, F.lit(median)), 0.0, 1.0).alias("client_bad_rate"), rate.isNull().alias("filled"))

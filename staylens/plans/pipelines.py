@@ -218,3 +218,15 @@ def booking_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     from staylens.scoring import feedback
     return feedback.booking_narrative(_scored_requests(spark, data_dir),
                                       read_table(spark, data_dir, "score_requests"))
+
+
+def fill_median_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completes the bad-review rate of scoring requests with the median of the training files' bookings.
+
+    Also writes the median, as ``training_medians``.
+    """
+    training_files = read_table(spark, data_dir, "source_files").where("folder = 'data'").select(F.col("db_file").alias("source_db"))
+    rows = build_feature_table(spark, data_dir).join(training_files, "source_db", "left_semi")
+    median = cleaning.exact_median(rows, "client_bad_rate")
+    save_table(spark.createDataFrame([("client_bad_rate", median)], "field string, median double"), data_dir, "training_medians")
+    return cleaning.fill_median_clip(read_table(spark, data_dir, "score_requests"), median)

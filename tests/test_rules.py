@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylens.functions import labels as L
 from staylens.functions.text import clean_comment, is_valid_comment, tag_issues
 from staylens.ml import metrics
-from staylens.operators import customers, features
+from staylens.operators import cleaning, customers, features
 from staylens.scoring import rules
 
 
@@ -138,3 +138,15 @@ def test_status_override(spark):
     rows = df.select(status.alias("st"), flag.alias("f"), *[p.alias(f"p{i}") for i, p in enumerate(pct)]).collect()
     assert (rows[0]["st"], rows[0]["f"], rows[0]["p2"]) == ("no-show", 0.0, 100.0)
     assert (rows[1]["p0"], rows[1]["p1"], rows[1]["p2"]) == (100.0, 0.0, 0.0)
+
+
+def test_missing_rates_become_the_exact_median(spark):
+    # Made-up rates: an even count, nulls, and a value that most rows share.
+    rates = spark.createDataFrame([(x,) for x in [0.2, None, 0.5, 0.9, 0.1, None, 0.1, 0.9]], "rate double")
+    assert cleaning.exact_median(rates, "rate") == pytest.approx(0.35)
+    assert cleaning.exact_median(rates.where("rate > 0.4"), "rate") == pytest.approx(0.9)
+    assert cleaning.exact_median(rates.limit(0), "rate") == 0.0
+    requests = spark.createDataFrame([(1, " 0.25 "), (1, " 0.25 "), (2, None), (3, "x"), (4, "1.04"), (5, "-0.5"), (6, "5e-1"), (7, "")],
+                                     "request_id long, client_bad_rate string")
+    found = {tuple(r) for r in cleaning.fill_median_clip(requests, 0.35).collect()}
+    assert found == {(1, 0.25, False), (2, 0.35, True), (3, 0.35, True), (4, 1.0, False), (5, 0.0, False), (6, 0.5, False), (7, 0.35, True)}
