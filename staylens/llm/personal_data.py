@@ -78,6 +78,16 @@ def identifiers(text: str):
             yield m.start(), m.start() + len(value)
 
 
+def clear_of(places, known: list[tuple[int, int, str]]):
+    """The places that overlap no known span; both are in order, so each is looked at once."""
+    reached = passed = 0
+    for start, end in places:
+        while passed < len(known) and known[passed][0] < end:
+            reached, passed = max(reached, known[passed][1]), passed + 1
+        if reached <= start:
+            yield start, end
+
+
 def _described(text: str, start: int, end: int, kind: str) -> dict:
     """A span with the words before it; brackets and quotes that open right before it are no words."""
     before = text[max(0, start - CONTEXT_CHARS):start].rstrip(OPENING).lower().split()[-CONTEXT_WORDS:]
@@ -90,9 +100,7 @@ def _search(batch: list[bytes]) -> list[pa.Array]:
     for text in map(bytes.decode, batch):
         known = known_spans(text)
         spans.append([_described(text, *s) for s in known])
-        covered = [(a, b) for a, b, _ in known]
-        candidates.append([_described(text, a, b, "found") for a, b in identifiers(text)
-                           if not any(a < d and c < b for c, d in covered)])
+        candidates.append([_described(text, a, b, "found") for a, b in clear_of(identifiers(text), known)])
     return [pa.array(spans, pa.list_(SPAN)), pa.array(candidates, pa.list_(SPAN))]
 
 
@@ -138,17 +146,24 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .drop("place", "candidates", "more"))
 
 
-def redacted(text: Column, spans: Column) -> Column:
+def mask(text: str, spans: list[dict]) -> str:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
-    def step(seen: Column, s: Column) -> Column:
-        before = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        replaced = F.struct(s["end"].alias("at"), F.concat(seen["out"], before, F.lit("<"), s["kind"], F.lit(">")).alias("out"))
-        skipped = F.struct(F.greatest(seen["at"], s["end"]).alias("at"), seen["out"].alias("out"))
-        return F.when(s["start"] >= seen["at"], replaced).otherwise(skipped)
-
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += text[at:span["start"]], f"<{span['kind']}>"
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with its spans masked; a null text stays null."""
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        pairs = zip(texts, found, strict=True)
+        return pa.array((mask(t.as_py(), s.as_py()) if s.is_valid and len(s) else t.as_py() for t, s in pairs), pa.string())
+
+    return masked(text, F.transform(spans, lambda s: s.dropFields("value")))
 
 
 def listed(spans: Column) -> Column:
