@@ -36,24 +36,79 @@ UUID = "^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 TEXT_FREQUENCY = {"[^aehinorst]": -2.66, "[^cdfglmpuwy]": -3.72, "[^bjkqvxz]": -5.33, "[^A-Z]": -6.25, "[^0-9]": -5.81,
                   "[A-Za-z0-9]": -5.99}
 
+#: Values that are joined one by one before their total counts as one.
+BLOCK = 100
+
 SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once, however often a lambda in ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before_each(values: Column, join, start: Column) -> Column:
+    """For each value, all earlier ones joined, from ``start`` on.
+
+    An array that grows is copied at each step, so values are first joined in blocks of ``BLOCK``.
+    """
+    def walk(items: Column, first: Column) -> Column:
+        empty = F.struct(first.alias("reached"), F.array().cast("array<bigint>").alias("out"))
+        return F.aggregate(items, empty, lambda seen, x: F.struct(
+            join(seen["reached"], x).alias("reached"), F.concat(seen["out"], F.array(seen["reached"])).alias("out")),
+            lambda seen: seen["out"])
+
+    def in_blocks(items: Column) -> Column:
+        last = F.size(items) - 1  # a slice would read the whole array for each block
+        return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), lambda first: F.transform(
+            F.sequence(first, F.least(first + BLOCK - 1, last)), lambda i: F.get(items, i)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, start, join))
+        return F.flatten(F.zip_with(blocks, walk(totals, start), walk))
+
+    def scanned(items: Column) -> Column:
+        return F.when(F.size(items) > 0, _bound(in_blocks(items), joined)).otherwise(F.array().cast("array<bigint>"))
+
+    return _bound(values, scanned)
+
+
 def _with_spans(df: DataFrame, kind: str, pattern: str) -> DataFrame:
     """Adds the leftmost non-overlapping matches with their places, in code points, end exclusive."""
-    found = df.withColumn("found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    walk = F.expr(rf"""
-        aggregate(arrays_zip(gap, found),
-                  struct(0L AS reached, cast(array() AS {SPANS}) AS spans),
-                  (seen, x) -> struct(
-                      seen.reached + length(x.gap) + length(x.found) AS reached,
-                      concat(seen.spans, array(struct(seen.reached + length(x.gap) AS start,
-                          seen.reached + length(x.gap) + length(x.found) AS end, x.found AS value))) AS spans),
-                  seen -> seen.spans)""")
-    between = F.slice(F.split("text", pattern, -1), F.lit(1), F.size("found"))
-    return (found.withColumn("gap", F.when(F.size("found") > 0, between))
-            .withColumn(kind, F.when(F.size("found") > 0, walk).otherwise(F.expr(f"cast(array() AS {SPANS})")))
-            .drop("found", "gap"))
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split("text", pattern, -1), F.lit(1), F.size(found))
+        sizes = F.zip_with(gaps, found, lambda gap, x: F.struct(
+            F.length(gap).cast("bigint").alias("gap"), F.length(x).cast("bigint").alias("size"), x.alias("value")))
+        return _bound(sizes, lambda parts: F.zip_with(
+            parts, _before_each(F.transform(parts, lambda p: p["gap"] + p["size"]), lambda a, b: a + b, F.lit(0).cast("bigint")),
+            lambda p, before: F.struct((before + p["gap"]).alias("start"), (before + p["gap"] + p["size"]).alias("end"),
+                                       p["value"].alias("value"))))
+
+    none = F.expr(f"cast(array() AS {SPANS})")
+    return df.withColumn(kind, _bound(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)),
+                                      lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none)))
+
+
+def _clear_of(spans: Column, known: Column) -> Column:
+    """The spans that overlap none of the known ones.
+
+    In order of their starts, a span overlaps an earlier one if any of those reaches beyond its
+    start, and a later one only if it overlaps the next.
+    """
+    def event(s: Column, fresh: bool) -> Column:
+        return F.struct(s["start"].alias("start"), F.lit(fresh).alias("fresh"), s["end"].alias("end"), s["value"].alias("value"))
+
+    def chosen(events: Column) -> Column:
+        ends = F.transform(events, lambda e: F.when(e["fresh"], F.lit(0)).otherwise(e["end"]).cast("bigint"))
+        nexts = F.transform(F.slice(events, F.lit(2), F.size(events)), lambda e: e["start"])
+        rows = F.arrays_zip(events.alias("e"), _before_each(ends, lambda a, b: F.greatest(a, b), F.lit(0).cast("bigint")).alias("reached"),
+                            nexts.alias("next"))
+        kept = F.filter(rows, lambda r: r["e"]["fresh"] & (r["reached"] <= r["e"]["start"])
+                        & (r["next"].isNull() | (r["next"] >= r["e"]["end"])))
+        return F.transform(kept, lambda r: F.struct(*(r["e"][c].alias(c) for c in ("start", "end", "value"))))
+
+    events = F.concat(F.transform(known, lambda s: event(s, False)), F.transform(spans, lambda s: event(s, True)))
+    return F.when(F.size(spans) > 0, _bound(F.array_sort(events), chosen)).otherwise(spans)
 
 
 def _body(run: Column) -> Column:
@@ -119,8 +174,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01, strictness: float =
         found = _with_spans(found, kind, pattern)
     found = found.withColumn("assign", F.filter("assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12))
     known = F.concat("assign", "access", "hex")
-    fresh = F.filter("random", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    keys = F.transform(fresh, lambda s: F.struct(s.alias("span"), _body(s["value"]).alias("body")))
+    keys = F.transform(_clear_of(F.col("random"), known), lambda s: F.struct(s.alias("span"), _body(s["value"]).alias("body")))
     weighed = F.transform(keys, lambda k: F.struct((-_weight(k["body"])).alias("order"), k["span"].alias("span"),
                                                    k["body"].alias("body")))
     found = found.select("doc_id", "assign", "access", "hex", F.array_sort(weighed).alias("runs"))
