@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from staylens import presets
 from staylens.functions import labels as L
 from staylens.functions.text import norm_email, norm_text
+from staylens.session import written
 
 
 def client_review_profile(reviews: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def flag_top_bad_clients(df: DataFrame, top: DataFrame, email_col: str = "client
 
 def attach_client_features(bookings: DataFrame, reviews: DataFrame, n_top: int = 10) -> DataFrame:
     """Client segment, bad-rating rate and top-bad flag of every booking row."""
-    profile = client_review_profile(reviews)
+    # Written first: a side grouped by the join key would keep Spark from splitting a client with many bookings.
+    profile = written(client_review_profile(reviews))
     top = top_bad_client_list(profile, n_top)
     b = bookings.select("booking_id", "source_db",
                         F.coalesce(norm_text(F.col("client_email")), F.lit("")).alias("client_email"))

@@ -9,6 +9,7 @@ from staylens import presets
 from staylens.functions import labels as L
 from staylens.functions.text import clean_comment, norm_text, tag_issues
 from staylens.operators import customers, features
+from staylens.session import written
 
 LABELS = ["hotel", "meal", "market_segment", "distribution_channel", "deposit_type", "customer_type",
           "reservation_status", "is_canceled"]
@@ -32,7 +33,7 @@ def feature_table(merged: DataFrame, reviews: DataFrame, assignments: DataFrame)
         clean_comment(F.col("comment")).alias("_cleaned"))
     own = rows.drop("comment", "_cleaned").columns
     rows = rows.select(*own, "comment", tag_issues(F.col("_cleaned")).alias("issues"))
-    profile = customers.client_review_profile(reviews)
+    profile = written(customers.client_review_profile(reviews))
     rows = rows.join(profile.select("client_email", "client_segment", "bad_rate"), "client_email", "left")
     rows = customers.flag_top_bad_clients(rows, customers.top_bad_client_list(profile))
     rows = rows.join(assignments.select("comment", "cluster_id"), "comment", "left")

@@ -18,6 +18,7 @@ from staylens.functions.numeric import parse_decimal, parse_number, round_half_u
 from staylens.functions.text import clean_comment, norm_text, tag_issues
 from staylens.operators import features
 from staylens.operators.customers import client_review_profile
+from staylens.session import written
 
 
 def service_rows(merged: DataFrame) -> DataFrame:
@@ -171,8 +172,8 @@ def revenue_at_risk_by_client_segment(bookings: DataFrame, reviews: DataFrame) -
 
 
 def _segments_for(rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    profile = client_review_profile(reviews).select(F.col("client_email").alias("_email"),
-                                                    "client_segment")
+    profile = written(client_review_profile(reviews).select(F.col("client_email").alias("_email"),
+                                                            "client_segment"))
     keyed = rows.withColumn("_email", F.coalesce(norm_text(F.col("client_email")), F.lit("")))
     return (keyed.join(profile, "_email", "left")
             .withColumn("client_segment", F.coalesce("client_segment",

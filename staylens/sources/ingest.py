@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from staylens import presets
 from staylens.functions.text import norm_email
+from staylens.session import written
 from staylens.sources import tables
 
 KEYED_TABLES = ("bookings", "reviews")
@@ -88,16 +89,17 @@ def merge_file_rows(bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     b = bookings.withColumn(_KEY, norm_email(F.col(presets.JOIN_KEY)))
     r = reviews.withColumn(_KEY, norm_email(F.col(presets.JOIN_KEY)))
-    first_review = (r.where(F.col(_KEY).isNotNull())
-                    .groupBy("source_db", _KEY)
-                    .agg(F.min(F.struct("review_id", "rating", "comments")).alias("_r")))
+    # Both grouped sides are written first, so that Spark can split the rows of a client who has very many.
+    first_review = written(r.where(F.col(_KEY).isNotNull())
+                           .groupBy("source_db", _KEY)
+                           .agg(F.min(F.struct("review_id", "rating", "comments")).alias("_r")))
     with_review = (b.join(first_review, ["source_db", _KEY], "left")
                    .select(*[F.col(c) for c in presets.BOOKING_COLUMNS if c != presets.JOIN_KEY],
                            F.col("_r.review_id").alias("review_id"),
                            F.col("_r.rating").alias("rating"),
                            F.col("_r.comments").alias("comment"),
                            "source_db", F.col(_KEY).alias(presets.JOIN_KEY)))
-    booking_keys = b.where(F.col(_KEY).isNotNull()).select("source_db", _KEY).distinct()
+    booking_keys = written(b.where(F.col(_KEY).isNotNull()).select("source_db", _KEY).distinct())
     review_only = (r.join(booking_keys, ["source_db", _KEY], "left_anti")
                    .select("review_id", "rating", F.col("comments").alias("comment"),
                            "source_db", F.col(_KEY).alias(presets.JOIN_KEY)))
