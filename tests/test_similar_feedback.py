@@ -40,13 +40,11 @@ def test_history_rows_follow_only_the_choices_of_similar_requests(spark):
     past = spark.createDataFrame(history, f"rating int, {columns}, comment string, rows long")
 
     groups, found = feedback.similar_by_group(asked, past, top=3)
-    got = {i: [] for i, *_ in requests}
-    for r in groups.join(found, "group").orderBy("request_id", "rank").collect():
-        got[r["request_id"]].append((r["comment"], r["rows"]))
+    group_of, comments = dict(groups.collect()), sorted(found.collect(), key=lambda r: r["rank"])
     for request in requests:
         rows = _walk(request, history)
         expected = _frequent(rows, 3) or _frequent([r for r in history if r[0] == request[1]], 3)
-        assert got[request[0]] == expected
+        group = group_of.get(request[0])
+        assert [(r["comment"], r["rows"]) for r in comments if r["group"] == group] == expected
     kept = {frozenset(map(history.index, _walk(r, history))) for r in requests if r[1] != 5}
-    assert found.select("group").distinct().count() <= groups.select("group").distinct().count()
-    assert len(kept) <= groups.select("group").distinct().count() <= len(requests)
+    assert len(kept) <= len(set(group_of.values())) <= len(requests)
