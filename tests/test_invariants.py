@@ -27,6 +27,21 @@ def test_imputer_keeps_observed_and_recovers_relation(spark):
     assert np.allclose(out.loc[~observed, "y"], 2.0 * out.loc[~observed, "x"] + 1.0, atol=1e-2)
 
 
+def test_imputer_writes_its_rows_once_for_all_rounds(spark):
+    def tables():
+        found = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(name.startswith(("rdd-", "table-")) for name in os.listdir(found))
+
+    # Made-up rows whose columns are loosely related, so that several rounds are needed.
+    rows = [(float(x), None if x % 5 == 0 else x % 7 + 0.1 * x, None if x % 3 == 0 else x % 11 - 0.1 * x) for x in range(1, 101)]
+    df = spark.createDataFrame(rows, "x double, y double, z double")
+    before = tables()
+    model = fit_iterative_imputer(df, ["x", "y", "z"], max_rounds=5, tol=0.0)
+    assert len(model.steps) == 5
+    assert model.transform(df).where("y IS NULL OR z IS NULL").count() == 0
+    assert tables() == before + 1
+
+
 def test_split_counts_are_exact_and_stable(spark):
     rows = [(i, i % 3 if i % 10 else None) for i in range(1000)]
     df = spark.createDataFrame(rows, "id long, rating int")
