@@ -182,3 +182,11 @@ def test_all_rating_models_get_the_hashed_words(spark, odd):
     assert len(weights) == row.rating_x.size + 1 > row.text_tfidf.size
     assert np.abs(weights[:row.text_tfidf.size]).max() > 0
     assert scored.count() == 2 * split.where("split != 'train'").count()
+
+
+def test_feature_vectors_are_made_once(spark, odd, monkeypatch):
+    def again(*_):
+        raise AssertionError("the vectors of all rows were there already")
+
+    monkeypatch.setattr(training.ServiceModels, "featurize", again)
+    assert models.assemble_features(spark, odd).where("rating_x IS NULL").isEmpty()
