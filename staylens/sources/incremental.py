@@ -30,6 +30,8 @@ from staylens import presets
 from staylens.session import path_exists
 from staylens.sources import ingest, manifest, tables
 
+PARTS_PER_FILE = 8
+
 
 def _committed(spark: SparkSession, state: str) -> DataFrame | None:
     """File records of the newest completed run, or None before the first."""
@@ -44,7 +46,10 @@ def _committed(spark: SparkSession, state: str) -> DataFrame | None:
 def _per_file_rows(source_files: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     b = bookings.join(ingest.listed_files(source_files, "bookings"), "source_db", "left_semi")
     r = reviews.join(ingest.listed_files(source_files, "reviews"), "source_db", "left_semi")
-    return ingest.drop_repeats(ingest.merge_file_rows(b, r), [*presets.REPEAT_KEY, "source_db"])
+    # A file's rows lie in a few tasks, not in all: each task writes its own part file for every file that it has rows of.
+    part = F.pmod(F.hash(*presets.REPEAT_KEY), F.lit(PARTS_PER_FILE)).alias("_part")
+    merged = ingest.merge_file_rows(b, r).select("*", part).repartition("source_db", "_part")
+    return ingest.drop_repeats(merged, [*presets.REPEAT_KEY, "source_db", "_part"]).drop("_part")
 
 
 def refresh(spark: SparkSession, data_dir: str, state: str) -> DataFrame:

@@ -25,6 +25,20 @@ def test_refresh_keeps_files_of_any_name(spark, data_root, tmp_path):
     assert "007" in "".join(want)
 
 
+def test_refresh_writes_few_part_files_per_source_file(spark, data_root, tmp_path):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        incremental.refresh(spark, f"{data_root}/sf0.001", f"{tmp_path}/state")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    folders = [*(tmp_path / "state" / "runs").glob("*/files/file=*")]
+    assert folders and max(len([*f.glob("*.parquet")]) for f in folders) <= incremental.PARTS_PER_FILE
+
+
 def test_file_exported_again_brings_its_versions_forward(spark, tmp_path):
     # Made-up bookings: the same rows in both runs, the older file exported anew before the second.
     columns = "booking_id long, client_email string, reservation_status string, is_canceled string, source_db string"
