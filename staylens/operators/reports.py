@@ -123,7 +123,7 @@ def status_pivot(bookings: DataFrame) -> DataFrame:
 
 def revenue_at_risk_by_hotel_season(bookings: DataFrame) -> DataFrame:
     """Bookings, cancellation rate and revenue at risk per hotel and season."""
-    rev = features.revenue_cols(parse_decimal)
+    rev = features.revenue_cols(lambda c: parse_decimal(F.col(c)))
     rows = (bookings.dropDuplicates()
             .select(norm_text(F.col("hotel")).alias("hotel"),
                     features.season_group_col().alias("season_group"),

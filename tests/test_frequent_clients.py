@@ -50,3 +50,11 @@ def test_files_are_merged_in_parts(spark, small_tasks):
     assert sum(r.booking_id is not None for r in rows) == 40_000
     assert {r.review_id for r in rows if r.client_email == "desk@corp.example"} == {0}
     assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reviews_bring_the_cluster_of_their_comment(spark):
+    bookings, reviews = _tables(spark)
+    clustered = reviews.withColumn("cluster_id", (F.col("review_id") % 5).cast("int"))
+    merged = merge_file_rows(bookings.where("booking_id < 50"), clustered.where("review_id < 60"), of_comment=("cluster_id",))
+    for r in merged.collect():
+        assert r.cluster_id == (None if r.review_id is None else r.review_id % 5)
